@@ -300,7 +300,7 @@ def _rules_sql(min_confidence: str = DEFAULT_MIN_CONFIDENCE) -> str:
     p, q = ratio(min_confidence)
     return f"""
 rules AS (
-  SELECT a.s AS antecedent, list_filter(f.s, x -> NOT list_contains(a.s, x)) AS consequent,
+  SELECT a.s AS antecedent, list_filter(f.s, lambda x: NOT list_contains(a.s, x)) AS consequent,
          f.c AS freq, a.c AS antecedent_freq
   FROM itemsets f JOIN itemsets a ON len(a.s) < len(f.s) AND list_has_all(f.s, a.s)
   WHERE f.c * {q} >= a.c * {p}

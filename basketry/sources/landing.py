@@ -168,7 +168,7 @@ WITH p AS (
 r AS (
   SELECT event_id, valid, recs,
          CASE WHEN valid AND json_type(recs) = 'ARRAY' AND json_array_length(recs) > 0
-              THEN range(json_array_length(recs)) ELSE [NULL] END AS idxs
+              THEN range(CAST(json_array_length(recs) AS BIGINT)) ELSE [NULL] END AS idxs
   FROM p
 ),
 e AS (SELECT event_id, valid, recs, unnest(idxs) AS i FROM r),
