@@ -1,16 +1,17 @@
 """Cleaning of raw sales lines: de-duplication, default filling, noise columns, audits, profiles.
 
-De-duplication is an aggregation, not a window: each ``(Order_ID, Product_Name)`` group keeps
-the minimum of a struct that orders the remaining columns ascending with nulls last. ``min`` is
-combined map-side before the shuffle, so a key that holds a large share of all rows (for example
-the null key) is reduced in every task and never gathered whole into one.
+De-duplication keeps the first row of each ``(Order_ID, Product_Name)`` group by a total order of
+the remaining columns. It is written as ``row_number() = 1`` over the key, which Spark executes as
+a partial window group limit in every map task, a shuffle on the key, and a final limit, so a key
+that holds a large share of all rows (for example the null key) is cut to one row per task before
+the shuffle and never gathered whole into one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,30 +19,24 @@ from basketry.functions.text import is_blank
 from basketry.schemas import FILL_DEFAULTS, LINE_KEY, NOISE_COLUMNS, RAW_COLUMNS
 
 
-def _nulls_last_key(columns: Sequence[str]) -> Column:
-    """A struct whose natural order is the columns' ascending order with nulls last."""
-    parts: list[Column] = []
-    for i, name in enumerate(columns):
-        parts.append(F.col(name).isNull().alias(f"n{i}"))
-        parts.append(F.col(name).alias(f"v{i}"))
-    return F.struct(*parts)
-
-
-def dedupe(df: DataFrame, keys: Sequence[str] = LINE_KEY, order_by: Sequence[str] | None = None) -> DataFrame:
+def dedupe(
+    df: DataFrame,
+    keys: Sequence[str] = LINE_KEY,
+    order_by: Sequence[str | Column] | None = None,
+) -> DataFrame:
     """One row per distinct ``keys`` (null matches null, exact text comparison).
 
     The survivor is the first row of its group when ordered by ``order_by`` (default: every other
-    column in table order), each ascending with nulls last. Column order is kept.
+    column in table order); a column name sorts ascending with nulls last, strings by code point
+    and NaN above all numbers; a ``Column`` is used as given (for example a descending key). Spark
+    plans ``row_number() = 1`` as a window group limit that keeps one row per key inside every map
+    task before the shuffle, so a key holding a large share of the rows is reduced early.
     """
     keys = list(keys)
-    rest = [c for c in df.columns if c not in keys]
-    order = list(order_by) if order_by is not None else rest
-    carried = [c for c in rest if c not in order]
-    value = F.struct(_nulls_last_key(order).alias("k"), *[F.col(c) for c in carried])
-    best = df.groupBy(*keys).agg(F.min(value).alias("_best"))
-    lookup = {c: F.col(f"_best.k.v{i}") for i, c in enumerate(order)}
-    lookup.update({c: F.col(f"_best.{c}") for c in carried})
-    return best.select(*[(F.col(c) if c in keys else lookup[c]).alias(c) for c in df.columns])
+    order = list(order_by) if order_by is not None else [c for c in df.columns if c not in keys]
+    spec = [F.col(c).asc_nulls_last() if isinstance(c, str) else c for c in order]
+    w = Window.partitionBy(*keys).orderBy(*spec)
+    return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
 def fill_defaults(df: DataFrame, defaults: Mapping[str, str] = FILL_DEFAULTS) -> DataFrame:

@@ -12,8 +12,8 @@
    combined before the shuffle), and keeps the frequent ones. Only rows of frequent sets feed the
    next level. Levels stop when nothing is frequent or ``max_len`` is reached.
 
-Each level's frequent sets are checkpointed to the shared folder (``spark.checkpoint.dir``), so the
-result does not depend on cached data and survives executor loss. Grouped mining (one rule set per
+Each level's frequent sets are written to the shared folder (``spark.checkpoint.dir``) and read
+back, so the result does not depend on cached data and survives executor loss. Grouped mining (one rule set per
 region, segment or month) is the same plan with the group columns added to every key; there is no
 loop over groups.
 
@@ -24,6 +24,7 @@ lookup misses.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from fractions import Fraction
 
@@ -32,7 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.schemas import GOLD_COLUMNS, RULE_MEASURES
-from basketry.session import ensure_checkpoint_dir
+from basketry.session import shared_dir
 
 DEFAULT_MIN_SUPPORT = "0.005"
 DEFAULT_MIN_CONFIDENCE = "0.05"
@@ -68,18 +69,31 @@ def _join_on_groups(left: DataFrame, right: DataFrame, group_cols: Sequence[str]
     return joined.drop(*[f"_r_{c}" for c in group_cols]) if how not in ("left_semi", "left_anti") else joined
 
 
-def with_basket_total(df: DataFrame, baskets_df: DataFrame, group_cols: Sequence[str] = (), name: str = "_n") -> DataFrame:
-    """Add each row's group basket count as column ``name`` (a scalar subquery without groups)."""
+def basket_totals(baskets_df: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame | int:
+    """Basket count ``N``: one number without groups, else a materialized table of one row per group."""
     if not group_cols:
-        return df.withColumn(name, baskets_df.select(F.count(F.lit(1))).scalar())
-    totals = baskets_df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias(name))
+        return baskets_df.count()
+    return _materialize(baskets_df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n")))
+
+
+def with_basket_total(df: DataFrame, totals: DataFrame | int, group_cols: Sequence[str] = ()) -> DataFrame:
+    """Add each row's group basket count ``_n`` from ``basket_totals``."""
+    if not group_cols:
+        return df.withColumn("_n", F.lit(int(totals)).cast("bigint"))
     return _join_on_groups(df, totals, group_cols)
 
 
-def _materialize(df: DataFrame) -> DataFrame:
-    """Write a small level result to the shared checkpoint folder and cut its lineage."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame) -> DataFrame:
+    """Write an intermediate result below the shared folder and read it back, cutting its lineage.
+
+    One write job; the files survive the loss of the executors that computed them, unlike a cache.
+    """
+    path = f"{shared_dir(df.sparkSession)}/basketry/intermediate/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+_materialize = materialize
 
 
 def frequent_itemsets(
@@ -91,12 +105,22 @@ def frequent_itemsets(
     """Every item set with basket support ``>= min_support`` (per group when ``group_cols`` given).
 
     ``baskets_df`` has ``items`` (distinct, sorted) and the group columns; every row is a basket and
-    counts in ``N``, empty ones included. Returns ``*group_cols, items, freq, support``.
+    counts in ``N``, empty ones included. Returns ``*group_cols, items, freq, support, baskets``
+    where ``baskets`` is the group's ``N``.
     """
     g = list(group_cols)
-    item_rows = baskets_df.select(*g, F.explode("items").alias("item"))
+    source = baskets_df.select(*g, "items").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        totals = basket_totals(source, g)
+        return _mine_levels(source, totals, g, min_support, max_len)
+    finally:
+        source.unpersist()
+
+
+def _mine_levels(source: DataFrame, totals: DataFrame, g: list[str], min_support, max_len) -> DataFrame:
+    item_rows = source.select(*g, F.explode("items").alias("item"))
     singles = item_rows.groupBy(*g, "item").agg(F.count(F.lit(1)).alias("freq"))
-    singles = with_basket_total(singles, baskets_df, g)
+    singles = with_basket_total(singles, totals, g)
     level = _materialize(
         singles.where(meets(F.col("freq"), F.col("_n"), min_support)).select(
             *g, F.array("item").alias("items"), F.col("freq").cast("bigint").alias("freq"), "_n"
@@ -109,9 +133,9 @@ def frequent_itemsets(
     # Reduce baskets to their frequent items and collapse equal reductions into weighted rows.
     frequent_items = level.groupBy(*g).agg(F.collect_set(F.element_at("items", 1)).alias("_fi"))
     if g:
-        reduced = _join_on_groups(baskets_df.select(*g, "items"), frequent_items, g)
+        reduced = _join_on_groups(source, frequent_items, g)
     else:
-        reduced = baskets_df.select("items").withColumn("_fi", frequent_items.select("_fi").scalar())
+        reduced = source.withColumn("_fi", frequent_items.select("_fi").scalar())
     reduced = reduced.select(*g, F.array_intersect("items", "_fi").alias("basket")).where(F.size("basket") > 1)
     weighted = reduced.groupBy(*g, "basket").agg(F.count(F.lit(1)).alias("w"))
     state = weighted.select(*g, "basket", "w", F.explode("basket").alias("x")).select(
@@ -126,7 +150,7 @@ def frequent_itemsets(
             F.explode(F.filter("basket", lambda y: y > F.element_at(F.col("items"), -1))).alias("y"),
         ).select(*g, "basket", "w", F.concat("items", F.array("y")).alias("items"))
         counts = extended.groupBy(*g, "items").agg(F.sum("w").cast("bigint").alias("freq"))
-        counts = with_basket_total(counts, baskets_df, g)
+        counts = with_basket_total(counts, totals, g)
         level = _materialize(counts.where(meets(F.col("freq"), F.col("_n"), min_support)))
         if previous is not None:
             previous.unpersist()
@@ -150,7 +174,9 @@ def _finish(levels: list[DataFrame], g: list[str]) -> DataFrame:
     out = levels[0]
     for extra in levels[1:]:
         out = out.unionByName(extra)
-    return out.select(*g, "items", "freq", (F.col("freq") / F.col("_n")).alias("support"))
+    return out.select(
+        *g, "items", "freq", (F.col("freq") / F.col("_n")).alias("support"), F.col("_n").alias("baskets")
+    )
 
 
 def association_rules(
@@ -162,7 +188,7 @@ def association_rules(
     """Every rule ``A -> C`` of a frequent set ``S = A + C`` with confidence ``>= min_confidence``.
 
     ``C`` may hold several items. Returns ``*group_cols, antecedent, consequent, freq,
-    antecedent_freq, consequent_freq, confidence`` with both sides sorted.
+    antecedent_freq, consequent_freq, confidence, baskets`` with both sides sorted.
     """
     g = list(group_cols)
     n_items = F.size("items")
@@ -172,16 +198,18 @@ def association_rules(
     )
     splits = (
         itemsets.where(n_items >= 2)
-        .select(*g, "items", "freq", F.explode(F.sequence(F.lit(1).cast("long"), last_mask)).alias("mask"))
+        .select(*g, "items", "freq", "baskets",
+                F.explode(F.sequence(F.lit(1).cast("long"), last_mask)).alias("mask"))
         .select(
             *g,
             "freq",
+            "baskets",
             F.filter("items", lambda x, i: F.col("mask").bitwiseAND(F.pow(F.lit(2), i).cast("long")) != 0).alias(
                 "antecedent"
             ),
             "items",
         )
-        .select(*g, "freq", "antecedent", F.array_except("items", "antecedent").alias("consequent"))
+        .select(*g, "freq", "baskets", "antecedent", F.array_except("items", "antecedent").alias("consequent"))
     )
     lookup = itemsets.select(*g, "items", "freq")
     ante = lookup.withColumnRenamed("items", "antecedent").withColumnRenamed("freq", "antecedent_freq")
@@ -200,11 +228,12 @@ def association_rules(
         "antecedent_freq",
         "consequent_freq",
         (F.col("freq") / F.col("antecedent_freq")).alias("confidence"),
+        "baskets",
     )
 
 
-def rule_metrics(rules: DataFrame, baskets_df: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
-    """The eight rule measures from rule frequencies and the group's basket count ``N``.
+def rule_metrics(rules: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
+    """The eight rule measures from rule frequencies and the group's basket count ``N`` (``baskets``).
 
     Evaluated in double precision in this order: supports ``sA, sC, s``; confidence ``s / sA``;
     lift ``confidence / sC``; leverage ``s - sA * sC``; conviction ``(1 - sC) / (1 - confidence)``
@@ -212,8 +241,8 @@ def rule_metrics(rules: DataFrame, baskets_df: DataFrame, group_cols: Sequence[s
     that maximum is 0). Values are never clamped.
     """
     g = list(group_cols)
-    df = with_basket_total(rules, baskets_df, g)
-    n = F.col("_n").cast("double")
+    df = rules
+    n = F.col("baskets").cast("double")
     s_a = F.col("antecedent_freq") / n
     s_c = F.col("consequent_freq") / n
     s = F.col("freq") / n
@@ -266,7 +295,7 @@ def mine_rules(
     """Baskets to the Gold rule table: itemsets, rules, measures, formatting (per group if given)."""
     itemsets = frequent_itemsets(baskets_df, min_support, max_len=max_len, group_cols=group_cols)
     rules = association_rules(itemsets, min_confidence, group_cols=group_cols)
-    measured = rule_metrics(rules, baskets_df, group_cols=group_cols)
+    measured = rule_metrics(rules, group_cols=group_cols)
     return format_rules(measured, group_cols=group_cols).select(*group_cols, *GOLD_COLUMNS)
 
 

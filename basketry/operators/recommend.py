@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketry.operators.mining import _materialize
+
 
 def contained_antecedents(item_sets: DataFrame, antecedents: DataFrame, max_len: int) -> DataFrame:
     """Pairs ``(items, antecedent)`` where the sorted ``antecedent`` is a subset of ``items``.
@@ -49,7 +51,7 @@ def recommend(baskets_df: DataFrame, rules: DataFrame, key: str = "Order_ID") ->
     """One row per basket: its key, items, and the sorted distinct predicted items it lacks."""
     antecedents = rules.select("antecedent").distinct()
     longest = antecedents.agg(F.max(F.size("antecedent"))).first()[0] or 0
-    item_sets = baskets_df.select("items").distinct()
+    item_sets = _materialize(baskets_df.select("items").distinct())
     if longest == 0:
         recs = item_sets.select("items", F.array().cast("array<string>").alias("recommended")).limit(0)
     else:

@@ -180,14 +180,14 @@ def frequent_itemsets_max_len(spark: SparkSession, data_dir: str, max_len: int =
 def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rules of the frequent sets with confidence of at least 0.05, several-item consequents included."""
     itemsets = mining.frequent_itemsets(bk.baskets(_bronze(spark, data_dir)))
-    return mining.association_rules(itemsets)
+    return mining.association_rules(itemsets).drop("baskets")
 
 
 def rule_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rule's eight quality measures."""
     basket_df = bk.baskets(_bronze(spark, data_dir))
     rules = mining.association_rules(mining.frequent_itemsets(basket_df))
-    return mining.rule_metrics(rules, basket_df)
+    return mining.rule_metrics(rules)
 
 
 def format_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,7 +230,7 @@ def rules_for_antecedent_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rules indexed by every item of their antecedent."""
     basket_df = bk.baskets(_bronze(spark, data_dir))
     rules = mining.association_rules(mining.frequent_itemsets(basket_df))
-    measured = mining.rule_metrics(rules, basket_df)
+    measured = mining.rule_metrics(rules)
     return measured.select(
         F.explode("antecedent").alias("item"),
         F.array_join("antecedent", ", ").alias("antecedents"),
@@ -244,7 +244,7 @@ def basket_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every basket, the items its applicable rules predict that it does not hold."""
     from basketry.operators.recommend import recommend
 
-    basket_df = bk.baskets(_bronze(spark, data_dir))
+    basket_df = mining.materialize(bk.baskets(_bronze(spark, data_dir)))
     rules = mining.association_rules(mining.frequent_itemsets(basket_df))
     return recommend(basket_df, rules)
 

@@ -63,9 +63,8 @@ class BronzeMerge:
         current = self.current()
         if current is not None:
             candidates = current.unionByName(candidates)
-        order = ["_newest_first", *[c for c in RAW_COLUMNS if c not in LINE_KEY]]
-        ranked = candidates.withColumn("_newest_first", -F.unix_micros("ingested_at"))
-        merged = fill_defaults(dedupe(ranked, LINE_KEY, order_by=order).drop("_newest_first"))
+        order = [F.col("ingested_at").desc(), *[c for c in RAW_COLUMNS if c not in LINE_KEY]]
+        merged = fill_defaults(dedupe(candidates, LINE_KEY, order_by=order))
         stored = self._write(merged.select(*RAW_COLUMNS, "ingested_at"))
         write_table(deliveries, self.layers.name(self.log_table), path=self.layers.path(self.log_table), mode="append")
         incoming.unpersist()
