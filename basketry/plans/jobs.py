@@ -352,8 +352,8 @@ def rule_runs_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_item_support(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each item's basket support, estimated from mergeable per-item sketches."""
-    return approx.item_support(_raw(spark, data_dir))
+    """Each item's basket support over all orders (items of support 0.00075 or more)."""
+    return approx.item_support(_bronze(spark, data_dir))
 
 
 def approx_basket_count(spark: SparkSession, data_dir: str) -> DataFrame:
