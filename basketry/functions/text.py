@@ -37,6 +37,7 @@ def capitalize(word: Column) -> Column:
 def product_fields(
     name: Column | str,
     tokenizer: Callable[[Column], Column] = tokenize,
+    tokens: Column | None = None,
 ) -> Column:
     """Brand, product type and attributes of a product name, as a struct of three strings.
 
@@ -44,10 +45,12 @@ def product_fields(
     joined by ``_`` are the attributes. A null or empty name gets the ``UNKNOWN_*`` values; a name
     with too few tokens gets ``GENERIC`` / ``General_merchandise`` / ``Standard`` for the missing
     positions. ``tokenizer`` maps a name column to an array-of-strings column; pass a vectorized
-    UDF there to plug in another tokenizer.
+    UDF there to plug in another tokenizer. The token array is referenced several times, so callers
+    that project many rows should compute it once in its own column and pass it as ``tokens``
+    (``with_product_fields`` does this).
     """
     name = F.col(name) if isinstance(name, str) else name
-    tokens = tokenizer(name)
+    tokens = tokenizer(name) if tokens is None else tokens
     n = F.size(tokens)
     missing = name.isNull() | (name == F.lit(""))
     brand = F.when(n > 0, F.upper(F.get(tokens, 0))).otherwise(F.lit(NO_TOKEN_BRAND))
@@ -62,6 +65,17 @@ def product_fields(
     )
 
 
+def with_product_fields(df, name: str = "Product_Name", alias: str = "_fields",
+                        tokenizer: Callable[[Column], Column] = tokenize):
+    """Add the product-field struct as column ``alias``, tokenizing each name exactly once.
+
+    The tokens get their own projection first; Spark does not merge a projection into the next one
+    when that would repeat an expensive expression, so the regular expression runs once per row.
+    """
+    tokenized = df.withColumn("_tokens", tokenizer(F.col(name)))
+    return tokenized.withColumn(alias, product_fields(F.col(name), tokens=F.col("_tokens"))).drop("_tokens")
+
+
 def is_blank(value: Column) -> Column:
     """True for an empty string or one made only of spaces, tabs and line breaks."""
     return value.rlike(r"^[ \t\r\n]*$")

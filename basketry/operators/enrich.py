@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketry.functions.text import FALLBACK_PRODUCT_TYPE, product_fields, tokenize
+from basketry.functions.text import FALLBACK_PRODUCT_TYPE, tokenize, with_product_fields
 from basketry.schemas import RAW_COLUMNS
 
 
@@ -18,7 +18,7 @@ def tokenize_names(df: DataFrame, name: str = "Product_Name") -> DataFrame:
 
 def extract_fields(df: DataFrame, name: str = "Product_Name") -> DataFrame:
     """Each row's product name with its Brand, Product_Type and Attributes."""
-    return df.select(F.col(name), product_fields(F.col(name)).alias("f")).select(name, "f.*")
+    return with_product_fields(df.select(name), name, "f").select(name, "f.*")
 
 
 def flatten_tokens(
@@ -28,8 +28,7 @@ def flatten_tokens(
     tokenizer: Callable[[Column], Column] = tokenize,
 ) -> DataFrame:
     """Keep every column and append the extracted fields as top-level ``Extracted_*`` columns."""
-    fields = product_fields(F.col(name), tokenizer)
-    return df.withColumn("_fields", fields).select(
+    return with_product_fields(df, name, "_fields", tokenizer).select(
         *[F.col(c) for c in df.columns],
         F.col("_fields.Brand").alias(f"{prefix}Brand"),
         F.col("_fields.Product_Type").alias(f"{prefix}Product_Type"),
