@@ -35,10 +35,30 @@ _DOUBLE_COLUMNS = [n for n, t in RAW_FIELDS if isinstance(t, T.DoubleType)]
 _INT_COLUMNS = [n for n, t in RAW_FIELDS if isinstance(t, T.IntegerType)]
 
 
-def first_arrivals(files: DataFrame) -> DataFrame:
-    """Each distinct path once, at its earliest arrival (the content is not shuffled)."""
-    first = files.groupBy("path").agg(F.min("arrived_at").alias("arrived_at"))
-    return files.join(first, ["path", "arrived_at"], "left_semi")
+# Most paths repeated more than once that are broadcast to drop later landings without moving
+# file contents; beyond it the repeated paths are joined with a shuffle instead.
+BROADCAST_REPEATED_PATHS = 2_000_000
+
+
+def first_arrivals(files: DataFrame, broadcast_limit: int = BROADCAST_REPEATED_PATHS) -> DataFrame:
+    """Each distinct path once, at its earliest arrival.
+
+    Only paths that landed more than once need a choice. They are found from (path, arrived_at)
+    alone, counted, and broadcast when there are at most ``broadcast_limit`` of them, so the rows
+    with file contents are filtered in place and never shuffled.
+    """
+    repeated = (
+        files.groupBy("path")
+        .agg(F.count(F.lit(1)).alias("_landings"), F.min("arrived_at").alias("_first"))
+        .where(F.col("_landings") > 1)
+        .select("path", "_first")
+    )
+    n_repeated = repeated.count()
+    if n_repeated == 0:
+        return files
+    side = F.broadcast(repeated) if n_repeated <= broadcast_limit else repeated
+    joined = files.join(side, "path", "left")
+    return joined.where(F.col("_first").isNull() | (F.col("arrived_at") == F.col("_first"))).drop("_first")
 
 
 def records(text: Column) -> Column:
