@@ -4,7 +4,9 @@ Two patterns are used:
 
 * **Native state** (``item_order_counts``): a streaming de-duplication of (item, order) pairs
   followed by a count per item, kept in Spark's state store and checkpointed.
-* **Idempotent micro-batch sinks** (everything that must pick "the first" row of a key): each
+* **State-store de-duplication** (``dedupe_lines``): the earliest row per key and the batch that
+  first saw the key live in the state store; each batch appends the keys it saw first.
+* **Idempotent micro-batch sinks** (landed files, which must be taken at their first arrival): each
   micro-batch is written with ``foreachBatch`` to its own ``batch_id=N`` folder in overwrite mode,
   so a batch re-run after a failure replaces its own output and never duplicates it. The keys seen
   so far are the rows of the earlier batch folders (``batch_id < N``, pruned by partition), so
@@ -74,16 +76,29 @@ def _start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpo
 
 def dedupe_lines(lines: DataFrame, sink: str, checkpoint: str, keys: Sequence[str] = LINE_KEY,
                  available_now: bool = True) -> StreamingQuery:
-    """Emit each key of a line stream once: the row with the smallest ``ingested_at`` seen first."""
+    """Emit each key of a line stream once: its row with the smallest ``ingested_at``.
+
+    A streaming aggregation keeps, per key, the earliest row seen and the time of the micro-batch
+    that first saw the key (``current_timestamp()`` is the batch time recorded in the checkpoint, so
+    a re-run batch sees the same value). In update mode every batch outputs the keys it touched;
+    only those first seen in this batch are appended, to the batch's own folder. Work per batch is
+    proportional to the batch, with the keys held in the state store (use the RocksDB state store
+    provider when keys outgrow executor memory).
+    """
+    row = F.struct(*[F.col(c) for c in lines.columns])
+    stamped = lines.select("*", F.current_timestamp().alias("_batch_time"))
+    state = stamped.groupBy(*keys).agg(
+        F.min_by(row, F.col("ingested_at")).alias("_row"),
+        F.min("_batch_time").alias("_first_batch"),
+    )
+    fresh = state.where(F.col("_first_batch") == F.current_timestamp()).select("_row.*")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        first = first_per_key(batch, keys, [F.col("ingested_at")])
-        seen = earlier_batches(spark, sink, batch_id, keys)
-        new = first if seen is None else _null_safe_anti(first, seen, keys)
-        write_batch(new, sink, batch_id)
+        write_batch(batch, sink, batch_id)
 
-    return _start(lines, handle, checkpoint, available_now)
+    writer = fresh.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
 
 
 def item_order_counts(lines: DataFrame, sink: str, checkpoint: str, item: str = "Sub_Category",
