@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from basketry.functions.dates import date_format_name, parse_day, utc_date
+from basketry.functions.dates import parse_day, utc_date, with_parsed_date
 from basketry.operators import approx, baskets as bk, clean, enrich, mining, runlog
 from basketry.plans import stages
 from basketry.schemas import GOLD_COLUMNS, LINE_KEY, RAW_COLUMNS
@@ -100,19 +100,17 @@ def table_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_date_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order and ship dates read from their mixed formats, with the order date's format name."""
-    raw = _raw(spark, data_dir)
-    return raw.select(
-        "Order_ID", "Order_Date", "Ship_Date",
-        parse_day(F.col("Order_Date")).alias("order_day"),
-        parse_day(F.col("Ship_Date")).alias("ship_day"),
-        date_format_name(F.col("Order_Date")).alias("order_date_format"),
-    )
+    raw = _raw(spark, data_dir).select("Order_ID", "Order_Date", "Ship_Date")
+    parsed = with_parsed_date(raw, "Order_Date", "order_day", "order_date_format")
+    parsed = with_parsed_date(parsed, "Ship_Date", "ship_day")
+    return parsed.select("Order_ID", "Order_Date", "Ship_Date", "order_day", "ship_day", "order_date_format")
 
 
 def late_arrivals(spark: SparkSession, data_dir: str, late_days: int = 7) -> DataFrame:
     """Per delivered file with late lines: lines, late lines, largest lag and first ingestion time."""
-    raw = _raw(spark, data_dir)
-    lag = F.datediff(utc_date(F.col("ingested_at")), parse_day(F.col("Order_Date")))
+    raw = with_parsed_date(_raw(spark, data_dir).select("source_file", "ingested_at", "Order_Date"),
+                           "Order_Date", "order_day")
+    lag = F.datediff(utc_date(F.col("ingested_at")), F.col("order_day"))
     per_file = raw.select("source_file", "ingested_at", lag.alias("lag_days")).groupBy("source_file").agg(
         F.count(F.lit(1)).cast("bigint").alias("lines"),
         F.count_if(F.col("lag_days") > late_days).cast("bigint").alias("late_lines"),
