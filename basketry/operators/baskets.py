@@ -153,7 +153,7 @@ baskets AS (
 )
 """
 
-# Reference SQL (DuckDB) for the basket strings of the Bronze rows.
+# Independent SQL (DuckDB) for the basket strings of the Bronze rows.
 BASKET_STRINGS_SQL = f"""
 WITH {_bronze_cte()}
 SELECT "Order_ID",
@@ -162,13 +162,13 @@ SELECT "Order_ID",
 FROM bronze GROUP BY "Order_ID"
 """
 
-# Reference SQL (DuckDB) for whole-value baskets.
+# Independent SQL (DuckDB) for whole-value baskets.
 BASKET_ITEMS_SQL = f"""
 WITH {_bronze_cte()}, {_BASKETS_CTE}
 SELECT "Order_ID", COALESCE(items, []) AS items, CAST(len(COALESCE(items, [])) AS INTEGER) AS n_items FROM baskets
 """
 
-# Reference SQL (DuckDB) for word baskets (values split at single spaces).
+# Independent SQL (DuckDB) for word baskets (values split at single spaces).
 BASKET_ITEMS_SPLIT_SQL = f"""
 WITH {_bronze_cte()},
 words AS (
@@ -181,14 +181,14 @@ SELECT "Order_ID", COALESCE(list_sort(list_distinct(list(w) FILTER (WHERE w IS N
 FROM words GROUP BY "Order_ID"
 """
 
-# Reference SQL (DuckDB) for the item vocabulary profile.
+# Independent SQL (DuckDB) for the item vocabulary profile.
 BASKET_PROFILE_SQL = f"""
 WITH {_bronze_cte()}, {_BASKETS_CTE}
 SELECT item, CAST(count(*) AS BIGINT) AS baskets_with_item, CAST((SELECT count(*) FROM baskets) AS BIGINT) AS total_baskets
 FROM (SELECT unnest(items) AS item FROM baskets) GROUP BY item
 """
 
-# Reference SQL (DuckDB) for the basket size distribution.
+# Independent SQL (DuckDB) for the basket size distribution.
 BASKET_SIZE_DISTRIBUTION_SQL = f"""
 WITH {_bronze_cte()}, {_BASKETS_CTE}
 SELECT CAST(len(COALESCE(items, [])) AS INTEGER) AS n_items, CAST(count(*) AS BIGINT) AS baskets,
@@ -196,7 +196,7 @@ SELECT CAST(len(COALESCE(items, [])) AS INTEGER) AS n_items, CAST(count(*) AS BI
 FROM baskets GROUP BY 1
 """
 
-# Reference SQL (DuckDB) for item pair co-occurrence.
+# Independent SQL (DuckDB) for item pair co-occurrence.
 ITEM_COOCCURRENCE_PAIRS_SQL = f"""
 WITH {_bronze_cte()}, {_BASKETS_CTE},
 n AS (SELECT count(*) AS n FROM baskets),

@@ -137,7 +137,7 @@ def _raw_order(columns: Sequence[str]) -> str:
 
 _OTHER_RAW = [c for c in RAW_COLUMNS if c not in LINE_KEY]
 
-# Reference SQL (DuckDB) for the Bronze rows: first survivor per key, then defaults.
+# Independent SQL (DuckDB) for the Bronze rows: first survivor per key, then defaults.
 BRONZE_CLEAN_SQL = f"""
 SELECT {", ".join(f'"{c}"' for c in RAW_COLUMNS[:17])},
        COALESCE("Payment_Mode", 'Unknown') AS "Payment_Mode",
@@ -150,7 +150,7 @@ FROM (
 
 _ALL_COLUMNS_23 = RAW_COLUMNS + ["operational_notes", "noise_field", "source_file", "ingested_at"]
 
-# Reference SQL (DuckDB) for key de-duplication over all 23 columns, nothing filled.
+# Independent SQL (DuckDB) for key de-duplication over all 23 columns, nothing filled.
 DEDUPE_BY_KEY_SQL = f"""
 SELECT {", ".join(f'"{c}"' for c in _ALL_COLUMNS_23)}
 FROM (
@@ -161,7 +161,7 @@ FROM (
 ) WHERE rn = 1
 """
 
-# Reference SQL (DuckDB) for the de-duplication audit.
+# Independent SQL (DuckDB) for the de-duplication audit.
 DEDUPE_AUDIT_SQL = """
 SELECT CAST(count(*) AS BIGINT) AS rows_read,
        CAST((SELECT count(*) FROM (SELECT DISTINCT "Order_ID", "Product_Name" FROM order_lines)) AS BIGINT) AS rows_kept,
@@ -170,7 +170,7 @@ SELECT CAST(count(*) AS BIGINT) AS rows_read,
 FROM order_lines
 """
 
-# Reference SQL (DuckDB) for default filling of every raw line.
+# Independent SQL (DuckDB) for default filling of every raw line.
 FILL_DEFAULTS_SQL = f"""
 SELECT {", ".join(f'"{c}"' for c in RAW_COLUMNS[:17])},
        COALESCE("Payment_Mode", 'Unknown') AS "Payment_Mode",
@@ -179,12 +179,12 @@ SELECT {", ".join(f'"{c}"' for c in RAW_COLUMNS[:17])},
 FROM order_lines
 """
 
-# Reference SQL (DuckDB) for dropping the noise columns.
+# Independent SQL (DuckDB) for dropping the noise columns.
 DROP_NOISE_COLUMNS_SQL = f"""
 SELECT {", ".join(f'"{c}"' for c in RAW_COLUMNS)}, source_file, ingested_at FROM order_lines
 """
 
-# Reference SQL (DuckDB) for the fill audit over Bronze survivors before defaults.
+# Independent SQL (DuckDB) for the fill audit over Bronze survivors before defaults.
 FILL_AUDIT_SQL = f"""
 WITH s AS (
   SELECT * FROM (
@@ -218,5 +218,5 @@ def _profile_sql() -> str:
     return "\nUNION ALL\n".join(parts)
 
 
-# Reference SQL (DuckDB) for the per-column null and blank profile.
+# Independent SQL (DuckDB) for the per-column null and blank profile.
 NULL_COLUMN_PROFILE_SQL = _profile_sql()

@@ -91,7 +91,7 @@ SILVER_PREVIEW_COLUMNS = ["Product_Name", "Extracted_Brand", "Extracted_Product_
 
 _TOKEN_RE = r"(?:\p{N}+[.,])+\p{N}[\p{L}\p{M}\p{N}]*|[\p{L}\p{M}\p{N}]+|\p{S}"
 
-# Reference SQL (DuckDB) for tokens of every raw line's product name.
+# Independent SQL (DuckDB) for tokens of every raw line's product name.
 TOKENIZE_TEXT_SQL = f"""
 SELECT "Product_Name", regexp_extract_all("Product_Name", '{_TOKEN_RE}') AS tokens FROM order_lines
 """
@@ -105,7 +105,7 @@ _FIELDS_SQL = f"""
        WHEN len(t) > 2 THEN array_to_string(t[3:], '_') ELSE 'Standard' END AS {{a}}
 """
 
-# Reference SQL (DuckDB) for the positional product fields.
+# Independent SQL (DuckDB) for the positional product fields.
 EXTRACT_PRODUCT_FIELDS_SQL = f"""
 SELECT "Product_Name", {_FIELDS_SQL.format(b='"Brand"', p='"Product_Type"', a='"Attributes"')}
 FROM (SELECT *, regexp_extract_all("Product_Name", '{_TOKEN_RE}') AS t FROM order_lines)
@@ -114,20 +114,20 @@ FROM (SELECT *, regexp_extract_all("Product_Name", '{_TOKEN_RE}') AS t FROM orde
 _FLAT = _FIELDS_SQL.format(b='"Extracted_Brand"', p='"Extracted_Product_Type"', a='"Extracted_Attributes"')
 _RAW_LIST = ", ".join(f'"{c}"' for c in RAW_COLUMNS)
 
-# Reference SQL (DuckDB) for the raw lines with flattened extracted fields.
+# Independent SQL (DuckDB) for the raw lines with flattened extracted fields.
 FLATTEN_TOKENS_SQL = f"""
 SELECT {_RAW_LIST}, {_FLAT}
 FROM (SELECT *, regexp_extract_all("Product_Name", '{_TOKEN_RE}') AS t FROM order_lines)
 """
 
-# Reference SQL (DuckDB) for the fallback lines among all raw lines.
+# Independent SQL (DuckDB) for the fallback lines among all raw lines.
 FALLBACK_ROWS_SQL = f"""
 SELECT * FROM ({FLATTEN_TOKENS_SQL}) WHERE "Extracted_Product_Type" = 'General_merchandise'
 """
 
 
 def silver_sql() -> str:
-    """Reference SQL (DuckDB) for the Silver rows: Bronze rows plus extracted fields."""
+    """Independent SQL (DuckDB) for the Silver rows: Bronze rows plus extracted fields."""
     from basketry.operators.clean import BRONZE_CLEAN_SQL
 
     return f"""
@@ -138,7 +138,7 @@ FROM (SELECT *, regexp_extract_all("Product_Name", '{_TOKEN_RE}') AS t FROM ({BR
 
 SILVER_ENRICH_SQL = silver_sql()
 
-# Reference SQL (DuckDB) for the enrichment quality of Silver.
+# Independent SQL (DuckDB) for the enrichment quality of Silver.
 ENRICHMENT_QUALITY_SQL = f"""
 SELECT CAST(count(*) AS BIGINT) AS total_records_tokenized,
        CAST(count(*) FILTER (WHERE "Extracted_Product_Type" = 'General_merchandise') AS BIGINT)
@@ -148,7 +148,7 @@ SELECT CAST(count(*) AS BIGINT) AS total_records_tokenized,
 FROM ({SILVER_ENRICH_SQL})
 """
 
-# Reference SQL (DuckDB) for distinct fallback names.
+# Independent SQL (DuckDB) for distinct fallback names.
 FALLBACK_PRODUCT_NAMES_SQL = f"""
 SELECT "Product_Name", CAST(count(*) AS BIGINT) AS lines, CAST(count(DISTINCT "Order_ID") AS BIGINT) AS orders,
        CAST(len(regexp_extract_all("Product_Name", '{_TOKEN_RE}')) AS INTEGER) AS tokens
@@ -156,7 +156,7 @@ FROM ({SILVER_ENRICH_SQL}) WHERE "Extracted_Product_Type" = 'General_merchandise
 GROUP BY "Product_Name"
 """
 
-# Reference SQL (DuckDB) for the brand and type catalog.
+# Independent SQL (DuckDB) for the brand and type catalog.
 BRAND_TYPE_CATALOG_SQL = f"""
 SELECT "Extracted_Brand", "Extracted_Product_Type", CAST(count(*) AS BIGINT) AS lines,
        CAST(count(DISTINCT "Product_Name") AS BIGINT) AS product_names,

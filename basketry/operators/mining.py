@@ -300,7 +300,7 @@ def mine_rules(
 
 
 def _mining_sql(baskets_cte: str, min_support: str = DEFAULT_MIN_SUPPORT, levels: int = 8) -> str:
-    """Reference SQL (DuckDB) for frequent itemsets: a level-wise count unrolled ``levels`` deep.
+    """Independent SQL (DuckDB) for frequent itemsets: a level-wise count unrolled ``levels`` deep.
 
     It shares no code with the Spark miner: each level joins the previous level's sets with every
     basket containing them and extends them by the basket's larger items.
@@ -387,46 +387,46 @@ baskets AS (
 _GOLD_SELECT = """SELECT antecedents, consequents, antecedent_support, consequent_support, support, confidence, lift,
        leverage, conviction, zhangs_metric FROM gold"""
 
-# Reference SQL (DuckDB) for frequent sub-category itemsets at support 0.005.
+# Independent SQL (DuckDB) for frequent sub-category itemsets at support 0.005.
 FREQUENT_ITEMSETS_SQL = (
     _mining_sql(_whole_baskets_cte())
     + "\nSELECT s AS items, CAST(c AS BIGINT) AS freq, c / (SELECT n FROM n) AS support FROM itemsets"
 )
 
-# Reference SQL (DuckDB) for frequent itemsets of at most three items.
+# Independent SQL (DuckDB) for frequent itemsets of at most three items.
 FREQUENT_ITEMSETS_MAX_LEN_SQL = (
     _mining_sql(_whole_baskets_cte())
     + "\nSELECT s AS items, CAST(c AS BIGINT) AS freq, c / (SELECT n FROM n) AS support FROM itemsets WHERE len(s) <= 3"
 )
 
-# Reference SQL (DuckDB) for the association rules with their frequencies.
+# Independent SQL (DuckDB) for the association rules with their frequencies.
 ASSOCIATION_RULES_SQL = (
     _mining_sql(_whole_baskets_cte()) + "," + _rules_sql()
     + """SELECT antecedent, consequent, CAST(freq AS BIGINT) AS freq, CAST(antecedent_freq AS BIGINT) AS antecedent_freq,
        CAST(consequent_freq AS BIGINT) AS consequent_freq, confidence FROM gold"""
 )
 
-# Reference SQL (DuckDB) for the eight rule measures.
+# Independent SQL (DuckDB) for the eight rule measures.
 RULE_METRICS_SQL = (
     _mining_sql(_whole_baskets_cte()) + "," + _rules_sql()
     + """SELECT antecedent, consequent, antecedent_support, consequent_support, support, confidence, lift, leverage,
        conviction, zhangs_metric FROM gold"""
 )
 
-# Reference SQL (DuckDB) for the Gold table over whole sub-category values.
+# Independent SQL (DuckDB) for the Gold table over whole sub-category values.
 GOLD_RULES_SQL = _mining_sql(_whole_baskets_cte()) + "," + _rules_sql() + _GOLD_SELECT
 
-# Reference SQL (DuckDB) for the Gold table over sub-category words.
+# Independent SQL (DuckDB) for the Gold table over sub-category words.
 GOLD_RULES_SPLIT_SQL = _mining_sql(_split_baskets_cte()) + "," + _rules_sql() + _GOLD_SELECT
 
-# Reference SQL (DuckDB) for the rule run summary.
+# Independent SQL (DuckDB) for the rule run summary.
 RULE_SUMMARY_SQL = (
     _mining_sql(_whole_baskets_cte()) + "," + _rules_sql()
     + """SELECT CAST(count(*) AS BIGINT) AS total_rules_discovered,
        COALESCE(round(max(lift), 4), 0.0) AS max_lift_metric FROM gold"""
 )
 
-# Reference SQL (DuckDB) for the 20 strongest rules by lift.
+# Independent SQL (DuckDB) for the 20 strongest rules by lift.
 TOP_RULES_BY_LIFT_SQL = (
     _mining_sql(_whole_baskets_cte()) + "," + _rules_sql()
     + """SELECT CAST(row_number() OVER (ORDER BY lift DESC, support DESC, antecedents, consequents) AS INTEGER) AS rank,
@@ -434,7 +434,7 @@ TOP_RULES_BY_LIFT_SQL = (
        conviction, zhangs_metric FROM gold ORDER BY rank LIMIT 20"""
 )
 
-# Reference SQL (DuckDB) for rules indexed by antecedent item.
+# Independent SQL (DuckDB) for rules indexed by antecedent item.
 RULES_FOR_ANTECEDENT_ITEM_SQL = (
     _mining_sql(_whole_baskets_cte()) + "," + _rules_sql()
     + """SELECT unnest(antecedent) AS item, antecedents, consequents, confidence, lift FROM gold"""

@@ -456,7 +456,7 @@ _ORDER_DATE_FORMS = """
          THEN TRY_STRPTIME({c}, '%d-%b-%Y') END
 """
 
-# Reference SQL (DuckDB) for the mixed-format date reading.
+# Independent SQL (DuckDB) for the mixed-format date reading.
 ORDER_DATE_PARSE_SQL = f"""
 SELECT "Order_ID", "Order_Date", "Ship_Date",
        CAST({_ORDER_DATE_FORMS.format(c='"Order_Date"')} AS DATE) AS order_day,
@@ -471,7 +471,7 @@ SELECT "Order_ID", "Order_Date", "Ship_Date",
 FROM order_lines
 """
 
-# Reference SQL (DuckDB) for files with late lines.
+# Independent SQL (DuckDB) for files with late lines.
 LATE_ARRIVALS_SQL = f"""
 WITH l AS (
   SELECT source_file, ingested_at,

@@ -141,14 +141,14 @@ def duplicate_contents(files: DataFrame) -> DataFrame:
     return grouped.where(F.col("deliveries") >= 2)
 
 
-# Reference SQL (DuckDB) for the file audit (valid UTF-8 detected by a failing decode).
+# Independent SQL (DuckDB) for the file audit (valid UTF-8 detected by a failing decode).
 LANDING_FILE_AUDIT_SQL = """
 SELECT path, arrived_at, size_bytes, TRY(decode(content)) IS NOT NULL AS is_utf8,
        substr(TRY(decode(content)), 1, 100) AS preview
 FROM landing_files
 """
 
-# Reference SQL (DuckDB) for repeated deliveries of the same bytes.
+# Independent SQL (DuckDB) for repeated deliveries of the same bytes.
 DUPLICATE_DELIVERIES_SQL = """
 SELECT lower(sha256(content)) AS content_sha256, CAST(max(octet_length(content)) AS BIGINT) AS size_bytes,
        CAST(count(*) AS BIGINT) AS deliveries, list_sort(list_distinct(list(path))) AS paths,
@@ -157,7 +157,7 @@ FROM landing_files WHERE octet_length(content) > 0
 GROUP BY 1 HAVING count(*) >= 2
 """
 
-# Reference SQL (DuckDB) for parsed notification records. Keys are decoded with DuckDB's
+# Independent SQL (DuckDB) for parsed notification records. Keys are decoded with DuckDB's
 # url_decode after '+' becomes a space and a bare '%' is escaped.
 LANDING_EVENTS_PARSE_SQL = """
 WITH p AS (

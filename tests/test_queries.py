@@ -1,4 +1,4 @@
-"""Registered jobs against their reference SQL, run by DuckDB over the same Parquet tables."""
+"""Registered jobs against their independent SQL, run by DuckDB over the same Parquet tables."""
 
 from __future__ import annotations
 
