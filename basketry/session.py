@@ -2,11 +2,14 @@
 
 On a cluster the work folder is the shared location the cluster names in ``spark.checkpoint.dir``;
 every table or checkpoint this library writes for its own jobs lives below it, so it survives the
-loss of any executor. The library never falls back to a machine-local folder.
+loss of any executor. Only a local session, where everything runs on one machine, may go without:
+it then gets a temporary folder.
 """
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,13 +39,19 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, **conf:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; raises when the session has none."""
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    A local session that has none gets a temporary one; a cluster's session must name it.
+    """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         current = spark.sparkContext.getCheckpointDir()
         if current:
             # SparkContext appends a per-application folder; its parent is the configured one.
             configured = current.rsplit("/", 1)[0]
+    if not configured and re.fullmatch(r"local(\[[^-]*\])?", spark.sparkContext.master):
+        configured = tempfile.mkdtemp(prefix="basketry-")
+        spark.sparkContext.setCheckpointDir(configured)
     if not configured:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder (for example a bucket path)"
