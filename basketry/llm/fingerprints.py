@@ -8,6 +8,8 @@ the generalised Jaccard similarity (sum of least weights over sum of greatest) o
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ def next_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     of each range also visits the range that it follows, as a guest, so no row needs another task's.
     """
     spark = docs.sparkSession
-    ranges = max(32, 2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    ranges = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     bounds = sorted(set(docs.approxQuantile(id_col, [i / ranges for i in range(1, ranges)], 0.1 / ranges)))
     known = F.array(*(F.lit(int(b)) for b in bounds)) if bounds else F.array(F.lit(0)).cast("array<bigint>")
     part = F.size(F.filter(known, lambda b: b < F.col(id_col)))
@@ -34,7 +36,7 @@ def next_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     rows = rows.join(F.broadcast(table), F.col("id") == F.col("head"), "left")
     stays = F.array_compact(F.array(F.struct(F.col("own").alias("part"), F.lit(False).alias("guest")),
                                     F.when(F.col("visits").isNotNull(), F.struct(F.col("visits").alias("part"), F.lit(True).alias("guest")))))
-    rows = rows.select("id", "text", F.explode(stays).alias("at")).select("at.*", "id", "text")
+    rows = rows.select("id", "text", F.explode(stays).alias("at")).select("at.*", "id", "text").repartition(ranges, "part")
     down = Window.partitionBy("part").orderBy("guest", F.desc("id"))
     return rows.withColumn("after", F.lead("text").over(down))
 
@@ -50,25 +52,57 @@ def _uniform(term: str, draw: int) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(term, F.lit(draw)), 11).cast("double") + 0.5) / float(1 << 53)
 
 
-def signatures(texts: DataFrame, keys: list[str], text_col: str = "text", bins: int = BINS) -> DataFrame:
-    """``keys`` and ``signature`` (a map from bin to sample) of every text that has words.
+def _once(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then(value)`` with the value computed once, however often ``then`` names it."""
+    return F.transform(F.array(value), then)[0]
+
 
-    Rows with equal keys count as one text. If ``texts`` is dealt out by some of ``keys``, nothing is
-    shuffled again.
+def weighted_pairs(text: Column) -> Column:
+    """The distinct pairs of neighbouring words of a text: an array of ``term`` (a hash) and ``weight``.
+
+    The last word pairs with nothing. Sorted hashes bring equal pairs together, so that a pair's
+    weight is the distance to the first of the next.
     """
-    words = F.filter(F.split(F.lower(text_col), _SPACE), lambda w: w != "")
-    pairs = texts.select(*keys, words.alias("w")).select(
-        *keys, F.explode(F.arrays_zip(F.col("w").alias("a"), F.slice("w", F.lit(2), F.greatest(F.size("w"), F.lit(1))).alias("b"))).alias("p"))
-    weighted = pairs.select(*keys, F.xxhash64("p.a", "p.b").alias("term")).groupBy(*keys, "term").agg(F.count(F.lit(1)).alias("weight"))
-    drawn = weighted.select(
-        *keys, "term", F.pmod("term", F.lit(bins)).cast("int").alias("bin"), F.log("weight").alias("log_weight"),
+
+    def hashes(words: Column) -> Column:
+        return F.sort_array(F.transform(words, lambda word, i: F.xxhash64(word, F.get(words, i + 1))))
+
+    def runs(terms: Column) -> Column:
+        return F.filter(F.transform(terms, lambda term, i: F.when(
+            (i == 0) | (F.get(terms, i - 1) != term), F.struct(term.alias("term"), i.alias("start")))), lambda x: x.isNotNull())
+
+    def weighted(firsts: Column, size: Column) -> Column:
+        return F.transform(firsts, lambda x, i: F.struct(
+            x["term"].alias("term"), (F.coalesce(F.get(firsts, i + 1)["start"], size) - x["start"]).alias("weight")))
+
+    words = F.array_remove(F.split(F.lower(text), _SPACE), "")
+    return _once(words, lambda w: _once(hashes(w), lambda terms: _once(runs(terms), lambda firsts: weighted(firsts, F.size(terms)))))
+
+
+def signatures(texts: DataFrame, keys: list[str], sides: dict[str, Column], bins: int = BINS) -> DataFrame:
+    """``keys`` and, for each text in ``sides``, its signature: a map from bin to sample, empty without words.
+
+    Rows with equal keys count as one. If ``texts`` is dealt out by one of ``keys``, nothing is shuffled.
+    """
+    each = F.explode(F.array(*(F.struct(F.lit(i).alias("side"), text.alias("text")) for i, text in enumerate(sides.values()))))
+    found = texts.select(*keys, each.alias("s")).select(*keys, "s.side", F.explode_outer(weighted_pairs(F.col("s.text"))).alias("p"))
+    found = found.select(*keys, "side", "p.term", F.log("p.weight").alias("log_weight"))
+    drawn = found.select(
+        *keys, "side", "term", F.pmod("term", F.lit(bins)).cast("int").alias("bin"), "log_weight",
         (-F.log(_uniform("term", 1) * _uniform("term", 2))).alias("r"), (-F.log(_uniform("term", 3) * _uniform("term", 4))).alias("c"),
         _uniform("term", 5).alias("shift"))
     level = drawn.withColumn("level", F.floor(F.col("log_weight") / F.col("r") + F.col("shift")))
     rank = F.log("c") - F.col("r") * (F.col("level") - F.col("shift") + 1)
     sample = F.xxhash64("term", "level").bitwiseAND(F.lit(0xFFFF)).cast("int")
-    least = level.select(*keys, "bin", rank.alias("rank"), sample.alias("sample")).groupBy(*keys, "bin").agg(F.min_by("sample", "rank").alias("sample"))
-    return least.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("bin", "sample"))).alias("signature"))
+    least = level.select(*keys, "side", "bin", rank.alias("rank"), sample.alias("sample")).groupBy(*keys, "side", "bin").agg(
+        F.min_by("sample", "rank").alias("sample"))
+    kept = least.groupBy(*keys).agg(F.collect_list(F.struct("side", "bin", "sample")).alias("kept"))
+
+    def signature(side: int) -> Column:
+        own = F.filter("kept", lambda x: (x["side"] == side) & x["bin"].isNotNull())
+        return F.map_from_entries(F.transform(own, lambda x: F.struct(x["bin"], x["sample"])))
+
+    return kept.select(*keys, *(signature(i).alias(name) for i, name in enumerate(sides)))
 
 
 def written(signature: Column, bins: int = BINS) -> Column:
@@ -92,16 +126,12 @@ def fingerprint_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     empty texts have an empty signature. Rows that repeat an id are told apart by their text; rows
     equal in both come back once.
     """
-    texts = next_texts(docs, id_col, text_col).withColumn("edited", edited(F.col("text"), F.col("after")))
-    keys = ["part", "guest", "id"]
-    whole = texts.select(*keys, F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"))
-    sides = texts.select(*keys, F.explode(F.array(
-        F.struct(F.lit(0).alias("side"), F.col("text").alias("text")),
-        F.struct(F.lit(1).alias("side"), F.when(~F.col("guest"), F.col("edited")).alias("text")))).alias("s")).select(*keys, "s.*")
-    found = signatures(sides, [*keys, "side"], "text", bins).groupBy(*keys).agg(
-        F.max_by("signature", F.when(F.col("side") == 0, 1)).alias("own"), F.max_by("signature", F.when(F.col("side") == 1, 1)).alias("other"))
-    none = F.map_from_arrays(F.array().cast("array<int>"), F.array().cast("array<int>"))
-    both = whole.join(found, keys, "left").withColumns({"own": F.coalesce("own", none), "other": F.coalesce("other", none)})
+    changed = edited(F.col("text"), F.col("after"))
+    texts = next_texts(docs, id_col, text_col).select(
+        "part", "guest", "id", "text", F.length("text").cast("long").alias("n_chars"), changed.alias("edited"))
+    texts = texts.withColumn("edited_sha256", F.sha2("edited", 256))
+    keys = ["part", "guest", "id", "n_chars", "edited_sha256"]
+    both = signatures(texts, keys, {"own": F.col("text"), "other": F.when(~F.col("guest"), F.col("edited"))}, bins)
     down = Window.partitionBy("part").orderBy("guest", F.desc("id"))
     both = both.withColumn("next", F.lead("own").over(down)).where(~F.col("guest"))
     return both.select(
