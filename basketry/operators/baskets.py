@@ -69,10 +69,27 @@ def total_baskets(baskets_df: DataFrame) -> Column:
     return baskets_df.select(F.count(F.lit(1))).scalar()
 
 
+def distinct_names(names: Sequence[str], taken: set[str]) -> list[str]:
+    """The names, numbered where they would equal a taken or an earlier one but for case."""
+    # Names that need no number keep theirs, whatever the order.
+    used, free, found = set(taken), {name.lower() for name in names}, []
+    for name in names:
+        chosen, number = name, 1
+        while chosen.lower() in used or (number > 1 and chosen.lower() in free):
+            number += 1
+            chosen = f"{name}_{number}"
+        used.add(chosen.lower())
+        found.append(chosen)
+    return found
+
+
 def one_hot(baskets_df: DataFrame, key: str = ORDER_KEY, vocabulary: Sequence[str] | None = None,
             max_columns: int = MAX_ONE_HOT_COLUMNS) -> DataFrame:
     """One boolean column per vocabulary item, in sorted order, beside each basket's key.
 
+    Columns bear their item's name. Spark takes names that differ only in case for the same, so the
+    second such item gets ``_2`` behind its name, the third ``_3``, and so on.
+
     Without ``vocabulary`` the distinct items are computed first (one small aggregate reaches the
     driver); more than ``max_columns`` items is an error rather than a silently cut matrix.
     """
@@ -84,7 +101,8 @@ def one_hot(baskets_df: DataFrame, key: str = ORDER_KEY, vocabulary: Sequence[st
     vocabulary = sorted(set(vocabulary))
     if len(vocabulary) > max_columns:
         raise ValueError(f"vocabulary of {len(vocabulary)}+ items exceeds the one-hot limit of {max_columns}")
-    flags = [F.array_contains("items", F.lit(v)).alias(v) for v in vocabulary]
+    names = distinct_names(vocabulary, {key.lower()})
+    flags = [F.array_contains("items", F.lit(v)).alias(name) for v, name in zip(vocabulary, names, strict=True)]
     return baskets_df.select(key, *flags)
 
 

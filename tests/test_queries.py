@@ -89,3 +89,13 @@ def test_job_matches_reference_sql(spark, folder, name):
     assert df.columns == [d[0] for d in res.description]
     expected = Counter(tuple(norm(x) for x in r) for r in res.fetchall())
     assert got == expected
+
+
+def test_one_hot_names_stay_apart_without_case(spark, tmp_path):
+    from basketry.operators import baskets
+
+    rows = spark.createDataFrame([("a", ["Audio", "audio"]), ("b", ["audio", "audio_2"])], "Order_ID string, items array<string>")
+    matrix = baskets.one_hot(rows)
+    assert matrix.columns == ["Order_ID", "Audio", "audio_3", "audio_2"]
+    matrix.write.parquet(str(tmp_path / "matrix"))
+    assert {tuple(r) for r in matrix.collect()} == {("a", True, True, False), ("b", False, True, True)}
