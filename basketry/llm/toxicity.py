@@ -134,12 +134,18 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_
 
     Of each at most ``SAMPLE_CHARS`` characters are used. Without toxic texts every score is 0.
     """
-    joined = docs.select(id_col, F.substring(text_col, 1, SAMPLE_CHARS).alias("text")).join(
-        labels.select(id_col, F.col(label_col).alias("label")), id_col).where("text <> ''")
-    texts = {}
-    for label in (1, 0):
-        own = joined.where(F.col("label") == label).select("text", F.xxhash64("text").alias("place")).distinct()
-        texts[label] = [row.text for row in own.orderBy("place", "text").limit(sample_texts).collect()]
+    start = F.substring(text_col, 1, SAMPLE_CHARS)
+    # Only hashes are joined and sorted; the texts of the chosen ids come from a second look at the table.
+    hashed = docs.where(F.col(text_col) != "").select(id_col, F.xxhash64(start).alias("place"))
+    hashed = hashed.join(labels.select(id_col, F.col(label_col).alias("label")), id_col)
+    places = hashed.groupBy("label", "place").agg(F.min(id_col).alias(id_col))
+    chosen = [row for label in (1, 0) for row in places.where(F.col("label") == label).orderBy("place").limit(sample_texts).collect()]
+    if not chosen:
+        return train([], [])
+    table = docs.sparkSession.createDataFrame(chosen, places.schema)
+    found = docs.select(id_col, start.alias("text")).join(F.broadcast(table), id_col).where("text <> ''").collect()
+    texts = {label: list(dict.fromkeys(row.text for row in sorted(found, key=lambda row: (row.place, row.text)) if row.label == label))
+             for label in (1, 0)}
     return train(texts[1], texts[0])
 
 
