@@ -64,6 +64,34 @@ def baskets(
     return grouped.select(*keys, "items", F.size("items").alias("n_items"))
 
 
+def normalized_item(value: Column) -> Column:
+    """``value`` without outer white space of any kind and without differences of letter case."""
+    blank = r"[\s\x{85}\x{1C}-\x{1F}\p{Z}]+"
+    trimmed = F.regexp_replace(value, f"^{blank}|{blank}$", "")
+    # Going through upper case joins letters with two lower-case forms; 'ß' equals 'ss' without case.
+    return F.replace(F.translate(F.lower(F.upper(trimmed)), "ς", "σ"), F.lit("ß"), F.lit("ss"))
+
+
+def follow_ups(lines: DataFrame, customer: str, item: str, day: str) -> DataFrame:
+    """For every pair of items, the customers who buy ``next_item`` on a later day than ``first_item``.
+
+    Rows with a null in any of the three columns, or an empty item, don't count. A customer's days
+    shrink to the first and last for each item before items are paired, so a customer with a large
+    share of all rows brings no more pairs than others.
+    """
+    spans = lines.where(F.col(customer).isNotNull() & F.col(day).isNotNull() & (F.col(item) != "")).groupBy(
+        F.col(customer).alias("customer"), F.col(item).alias("item")).agg(F.min(day).alias("first"), F.max(day).alias("last"))
+    buyers = spans.groupBy("item").agg(F.count(F.lit(1)).alias("buyers"))
+    everyone = spans.select(F.count_distinct("customer")).scalar()
+    first = spans.select("customer", F.col("item").alias("first_item"), "first")
+    later = spans.select("customer", F.col("item").alias("next_item"), "last")
+    pairs = first.join(later, "customer").where("last > first").groupBy("first_item", "next_item").agg(F.count(F.lit(1)).alias("customers"))
+    pairs = pairs.join(buyers.toDF("first_item", "first_buyers"), "first_item").join(buyers.toDF("next_item", "next_buyers"), "next_item")
+    confidence = F.col("customers") / F.col("first_buyers")
+    return pairs.select("first_item", "next_item", "customers", (F.col("customers") / everyone).alias("support"),
+                        confidence.alias("confidence"), (confidence / (F.col("next_buyers") / everyone)).alias("lift"))
+
+
 def total_baskets(baskets_df: DataFrame) -> Column:
     """The number of baskets as a scalar subquery column (evaluated once per query)."""
     return baskets_df.select(F.count(F.lit(1))).scalar()

@@ -139,6 +139,17 @@ def basket_items_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return bk.baskets(_bronze(spark, data_dir), split_on=" ")
 
 
+def basket_items_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order's distinct sub-categories, spellings that differ in case or outer blanks as one."""
+    return bk.baskets(_bronze(spark, data_dir), item=bk.normalized_item(F.col("Sub_Category")))
+
+
+def follow_up_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What customers buy on a later day than a given sub-category."""
+    lines = with_parsed_date(_bronze(spark, data_dir), "Order_Date", "order_day")
+    return bk.follow_ups(lines, "Customer_ID", "Sub_Category", "order_day")
+
+
 def basket_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The basket matrix: one boolean column per sub-category item."""
     return bk.one_hot(bk.baskets(_bronze(spark, data_dir)))

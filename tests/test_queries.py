@@ -99,3 +99,16 @@ def test_one_hot_names_stay_apart_without_case(spark, tmp_path):
     assert matrix.columns == ["Order_ID", "Audio", "audio_3", "audio_2"]
     matrix.write.parquet(str(tmp_path / "matrix"))
     assert {tuple(r) for r in matrix.collect()} == {("a", True, True, False), ("b", False, True, True)}
+
+
+def test_normalized_items_and_follow_ups(spark):
+    from pyspark.sql import functions as F
+
+    from basketry.operators import baskets
+
+    names = spark.createDataFrame([("Bags",), ("  bags\t",), ("Straße",), ("STRASSE",), (" 　",), (None,)], "v string")
+    found = [r[0] for r in names.select(baskets.normalized_item(F.col("v"))).collect()]
+    assert found == ["bags", "bags", "strasse", "strasse", "", None]
+    rows = [("c", "x", 1), ("c", "y", 2), ("c", "x", 3), ("d", "x", 1), ("d", "y", 1), ("e", "y", 5), (None, "x", 1), ("e", "", 9)]
+    pairs = baskets.follow_ups(spark.createDataFrame(rows, "c string, i string, d int"), "c", "i", "d").collect()
+    assert {tuple(r)[:5] for r in pairs} == {("x", "y", 1, 1 / 3, 0.5), ("x", "x", 1, 1 / 3, 0.5), ("y", "x", 1, 1 / 3, 1 / 3)}
