@@ -79,6 +79,25 @@ def brand_type_catalog(enriched: DataFrame) -> DataFrame:
     )
 
 
+def product_master(lines: DataFrame) -> DataFrame:
+    """One row per product: names whose tokens agree but for letter case are spellings of one product.
+
+    Per product: its most frequent spelling and sub-category (the first by code point on a tie), all
+    spellings, its lines and distinct orders. Names without tokens are left out.
+    """
+    key = F.upper(F.array_join(tokenize("Product_Name"), " "))
+    category = F.when(F.col("Sub_Category") != "", F.col("Sub_Category"))
+    return lines.select(key.alias("product_key"), "Product_Name", category.alias("category"), "Order_ID").where(
+        F.col("product_key") != ""
+    ).groupBy("product_key").agg(
+        F.mode("Product_Name", True).alias("product_name"),
+        F.array_sort(F.collect_set("Product_Name")).alias("spellings"),
+        F.mode("category", True).alias("sub_category"),
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct("Order_ID").alias("orders"),
+    )
+
+
 def preview(df: DataFrame, columns: list[str] | None = None, n: int = 5, order_by: list[str] | None = None) -> DataFrame:
     """``n`` rows of the chosen columns, optionally in a fixed order (a quick look, not a report)."""
     out = df.select(*(columns or df.columns))
@@ -163,3 +182,18 @@ SELECT "Extracted_Brand", "Extracted_Product_Type", CAST(count(*) AS BIGINT) AS
        CAST(sum(CAST("Quantity" AS BIGINT)) AS BIGINT) AS quantity, sum("Sales") AS sales
 FROM ({SILVER_ENRICH_SQL}) GROUP BY 1, 2
 """
+
+# Independent SQL (DuckDB) for the product master.
+PRODUCT_MASTER_SQL = f"""
+WITH named AS (
+  SELECT *, upper(replace(array_to_string(regexp_extract_all("Product_Name", '{_TOKEN_RE}'), ' '), 'ß', 'SS')) AS k
+  FROM ({SILVER_ENRICH_SQL})
+),
+names AS (SELECT k, "Product_Name" AS v, count(*) AS n FROM named GROUP BY ALL),
+categories AS (SELECT k, "Sub_Category" AS v, count(*) AS n FROM named WHERE "Sub_Category" <> '' GROUP BY ALL)
+SELECT k AS product_key, (SELECT v FROM names WHERE names.k = named.k ORDER BY n DESC, v LIMIT 1) AS product_name,
+       list_sort(list_distinct(list("Product_Name"))) AS spellings,
+       (SELECT v FROM categories WHERE categories.k = named.k ORDER BY n DESC, v LIMIT 1) AS sub_category,
+       count(*) AS lines, count(DISTINCT "Order_ID") AS orders
+FROM named WHERE k <> '' GROUP BY k
+"""

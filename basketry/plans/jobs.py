@@ -1,7 +1,7 @@
 """Ready-to-run jobs over a data folder: each takes ``(spark, data_dir)`` and returns a DataFrame.
 
 ``data_dir`` holds the input tables as Parquet (``order_lines``, ``landing_files``,
-``landing_events``, ``stage_runs``). Jobs that write tables do so below a fresh folder of the shared
+``landing_events``, ``stage_runs``, ``name_annotations``). Jobs that write tables do so below a fresh folder of the shared
 work folder (``spark.checkpoint.dir``) and return the table as stored.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from basketry.functions.dates import parse_day, utc_date, with_parsed_date
-from basketry.operators import approx, baskets as bk, clean, enrich, mining, runlog
+from basketry.operators import approx, baskets as bk, clean, enrich, entities, mining, recommend, runlog
 from basketry.plans import stages
 from basketry.schemas import GOLD_COLUMNS, LINE_KEY, RAW_COLUMNS
 from basketry.session import run_dir, shared_dir
@@ -251,11 +251,27 @@ def rules_for_antecedent_item(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def basket_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every basket, the items its applicable rules predict that it does not hold."""
-    from basketry.operators.recommend import recommend
-
     basket_df = mining.materialize(bk.baskets(_bronze(spark, data_dir)))
     rules = mining.association_rules(mining.frequent_itemsets(basket_df))
-    return recommend(basket_df, rules)
+    return recommend.recommend(basket_df, rules)
+
+
+def rule_recommendations_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every basket, the items it lacks in the order of the best rule that predicts each."""
+    basket_df = mining.materialize(bk.baskets(_bronze(spark, data_dir)))
+    rules = mining.materialize(mining.association_rules(mining.frequent_itemsets(basket_df)))
+    return recommend.ranked_recommendations(basket_df, rules)
+
+
+def rules_on_later_orders(spark: SparkSession, data_dir: str, cut_day: str = "2024-10-01") -> DataFrame:
+    """Rules mined on the orders before ``cut_day``, with their confidence and lift on the later ones."""
+    lines = with_parsed_date(_bronze(spark, data_dir), "Order_Date", "order_day").where(F.col("order_day").isNotNull())
+    lines = lines.withColumn("later", F.col("order_day") >= F.lit(cut_day).cast("date"))
+    basket_df = mining.materialize(bk.baskets(lines, group_cols=["later"]))
+    rules = mining.association_rules(mining.frequent_itemsets(basket_df.where("NOT later")))
+    held = recommend.rules_on_other_baskets(mining.rule_metrics(rules), basket_df.where("later"))
+    sides = [F.array_join(side, ", ").alias(f"{side}s") for side in ("antecedent", "consequent")]
+    return held.select(*sides, *held.columns[2:])
 
 
 def rules_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -279,6 +295,12 @@ def raw_to_gold_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages.run_pipeline(_raw(spark, data_dir), _layers(spark, "raw_to_gold_run"))
 
 
+def arrivals_to_gold_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every announced upload carried through Bronze and Silver to the Gold rules, which are returned."""
+    inputs = Inputs(spark, data_dir)
+    return stages.run_arrivals(inputs.landing_events, inputs.landing_files, _layers(spark, "arrivals_to_gold_run"))
+
+
 # ---------------------------------------------------------------------------------------------
 # Enrichment
 
@@ -323,6 +345,18 @@ def brand_type_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich.brand_type_catalog(_silver(spark, data_dir))
 
 
+def product_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per product, its spellings that differ in case, blanks or punctuation brought together."""
+    return enrich.product_master(_bronze(spark, data_dir))
+
+
+def product_entity_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brand, product type and attributes of every product name, by a model learned from annotated names."""
+    annotations = Inputs(spark, data_dir).name_annotations
+    names = _raw(spark, data_dir).select("Product_Name").union(annotations.select("product_name"))
+    return entities.extract_entities(names, annotations)
+
+
 def preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five Silver rows: product name and extracted fields."""
     return enrich.preview(_silver(spark, data_dir), enrich.SILVER_PREVIEW_COLUMNS)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions.codec import PREVIEW_CHARS, preview, url_decode_key, utf8_text
 from basketry.schemas import NOTIFICATION_SCHEMA
+from basketry.sources.text_csv import beside_contents
 
 OK, NO_RECORDS, FAILED = 200, 400, 500
 
@@ -102,6 +103,19 @@ def handler_outcomes(events: DataFrame, files: DataFrame, chars: int = PREVIEW_C
     )
 
 
+def announced_files(events: DataFrame, files: DataFrame) -> DataFrame:
+    """The landed files that notifications announce by their first record, each once.
+
+    A notification means the latest landing of its key's path at or before it was received, and all
+    of several that landed at that same time.
+    """
+    keys = parse_notifications(events, keep=("received_at",)).where((F.col("record_index") == 0) & (F.col("status") == OK))
+    landed = files.select("path", "arrived_at").distinct()
+    found = keys.join(landed, (F.col("object_key") == F.col("path")) & (F.col("arrived_at") <= F.col("received_at")))
+    wanted = found.groupBy("event_id", "path").agg(F.max("arrived_at").alias("arrived_at"))
+    return files.join(beside_contents(wanted.select("path", "arrived_at").distinct()), ["path", "arrived_at"], "left_semi")
+
+
 def reconcile(events: DataFrame, files: DataFrame) -> DataFrame:
     """Per object name: landed copies, announcing notifications, and whether both sides exist."""
     announced = (

@@ -80,6 +80,10 @@ class Inputs:
     def stage_runs(self) -> DataFrame:
         return self.table("stage_runs")
 
+    @property
+    def name_annotations(self) -> DataFrame:
+        return self.table("name_annotations")
+
 
 @dataclass(frozen=True)
 class Layers:

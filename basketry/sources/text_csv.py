@@ -35,11 +35,16 @@ _DOUBLE_COLUMNS = [n for n, t in RAW_FIELDS if isinstance(t, T.DoubleType)]
 _INT_COLUMNS = [n for n, t in RAW_FIELDS if isinstance(t, T.IntegerType)]
 
 
-# Most paths repeated more than once that are broadcast to drop later landings without moving
-# file contents; beyond it the repeated paths are joined with a shuffle instead.
+# Most paths that are broadcast to choose landed files without moving their contents; beyond it
+# the paths are joined with a shuffle instead.
 BROADCAST_REPEATED_PATHS = 2_000_000
 
 
+def beside_contents(keys: DataFrame, broadcast_limit: int = BROADCAST_REPEATED_PATHS) -> DataFrame:
+    """``keys`` ready to be joined to files: broadcast, so that contents stay in place, if few enough."""
+    return F.broadcast(keys) if keys.count() <= broadcast_limit else keys
+
+
 def first_arrivals(files: DataFrame, broadcast_limit: int = BROADCAST_REPEATED_PATHS) -> DataFrame:
     """Each distinct path once, at its earliest arrival.
 
@@ -53,11 +58,7 @@ def first_arrivals(files: DataFrame, broadcast_limit: int = BROADCAST_REPEATED_P
         .where(F.col("_landings") > 1)
         .select("path", "_first")
     )
-    n_repeated = repeated.count()
-    if n_repeated == 0:
-        return files
-    side = F.broadcast(repeated) if n_repeated <= broadcast_limit else repeated
-    joined = files.join(side, "path", "left")
+    joined = files.join(beside_contents(repeated, broadcast_limit), "path", "left")
     return joined.where(F.col("_first").isNull() | (F.col("arrived_at") == F.col("_first"))).drop("_first")
 
 

@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from basketry.operators import baskets, clean, enrich, mining, runlog
+from basketry.operators import baskets, clean, enrich, mining, recommend, runlog
 from basketry.plans import jobs
 from basketry.sources import landing
 
@@ -49,6 +49,8 @@ CASES = {
     "enrichment_quality": (jobs.enrichment_quality, enrich.ENRICHMENT_QUALITY_SQL),
     "fallback_product_names": (jobs.fallback_product_names, enrich.FALLBACK_PRODUCT_NAMES_SQL),
     "brand_type_catalog": (jobs.brand_type_catalog, enrich.BRAND_TYPE_CATALOG_SQL),
+    "product_master": (jobs.product_master, enrich.PRODUCT_MASTER_SQL),
+    "rule_recommendations_ranked": (jobs.rule_recommendations_ranked, recommend.RANKED_RECOMMENDATIONS_SQL),
 }
 
 
