@@ -26,6 +26,8 @@ TEMPLATES = (
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
 )
 LEAST_DICE = 0.8
+# A line without letters or digits, such as an empty one or a bare comment mark.
+BETWEEN_PARAGRAPHS = r"\n[^\p{L}\p{N}\n]*+\n"
 
 
 def word_pairs(text: Column) -> Column:
@@ -40,9 +42,10 @@ def scan_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMP
                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The licence notices of all texts: ``id_col``, ``license``, ``dice`` (best match) and ``notices``.
 
-    Every line is compared with the templates. A line of a pairs can reach the coefficient d with a
-    template of b only if a lies between b d / (2 - d) and b (2 - d) / d, so other templates are
-    never candidates. There is one row for each document and licence found in it; null and empty
+    Every line is compared with the templates, and so is every paragraph, as long notices are mostly
+    wrapped; ``notices`` counts the paragraphs with one. A piece of a pairs can reach the coefficient
+    d with a template of b only if a lies between b d / (2 - d) and b (2 - d) / d, so other templates
+    are never candidates. There is one row for each document and licence found in it; null and empty
     texts, and those without a notice, have none. Rows with the same id count as one document.
     """
     spark = docs.sparkSession
@@ -53,12 +56,15 @@ def scan_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMP
                          F.floor(F.col("size") / shrink + 1e-9).alias("high"), F.explode("pairs").alias("pair"))
     low, high = known.agg(F.min("low"), F.max("high")).first()
     # The shortest line of n pairs has n + 1 words of a letter each.
-    lines = docs.select(F.col(id_col), F.posexplode(F.split(F.col(text_col), "\n")).alias("line", "wording")).where(
-        F.length("wording") >= 2 * low + 1)
-    pairs = lines.select(id_col, "line", word_pairs(F.col("wording")).alias("pairs")).withColumn("size", F.size("pairs"))
-    pairs = pairs.where(F.col("size").between(low, high)).select(id_col, "line", "size", F.explode("pairs").alias("pair"))
+    paragraphs = docs.select(F.col(id_col), F.posexplode(F.split(F.col(text_col), BETWEEN_PARAGRAPHS)).alias("paragraph", "whole"))
+    lines = F.split("whole", "\n")
+    pieces = paragraphs.select(id_col, "paragraph", F.posexplode(
+        F.when(F.size(lines) > 1, F.concat(lines, F.array("whole"))).otherwise(lines)).alias("piece", "wording"))
+    pairs = pieces.where(F.length("wording") >= 2 * low + 1).select(id_col, "paragraph", "piece", word_pairs(F.col("wording")).alias("pairs"))
+    pairs = pairs.withColumn("size", F.size("pairs")).where(F.col("size").between(low, high))
+    pairs = pairs.select(id_col, "paragraph", "piece", "size", F.explode("pairs").alias("pair"))
     shared = pairs.join(F.broadcast(known), "pair").where("size between low and high")
-    scored = shared.groupBy(id_col, "line", "template", "license", "size", "template_size").agg(F.count(F.lit(1)).alias("shared"))
+    scored = shared.groupBy(id_col, "paragraph", "piece", "template", "license", "size", "template_size").agg(F.count(F.lit(1)).alias("shared"))
     dice = 2 * F.col("shared") / (F.col("size") + F.col("template_size"))
     hits = scored.withColumn("dice", dice).where(F.col("dice") >= least)
-    return hits.groupBy(id_col, "license").agg(F.max("dice").alias("dice"), F.count_distinct("line").alias("notices"))
+    return hits.groupBy(id_col, "license").agg(F.max("dice").alias("dice"), F.count_distinct("paragraph").alias("notices"))
