@@ -128,7 +128,7 @@ def links(nodes: DataFrame, distance: int = MAX_DISTANCE, parts: int = PARTS) ->
     ``nodes`` holds distinct ``fingerprint`` values with a ``node`` id each. A fingerprint with up to
     65 candidates is compared with each. One with more sends its key to every value one flip away:
     those who meet there are within two bits, and any two within two bits meet, so crowded groups
-    need no pairs. This second way holds for distances up to 2; larger ones verify every candidate.
+    need no pairs. This second way holds for a distance of 2; at others every candidate is verified.
     """
     groups = bit_groups(nodes, parts)
     masks = [sum(1 << bit for bit in group) for group in groups]
@@ -141,7 +141,7 @@ def links(nodes: DataFrame, distance: int = MAX_DISTANCE, parts: int = PARTS) ->
     flips = [sets[part][t + 1] for part, t in enumerate(thresholds)]
 
     asked = nodes.select("node", "fingerprint", _keys(masks, flips).alias("key")).select("*", "key.*").drop("key")
-    limit = BITS + 1 if distance <= 2 else None
+    limit = BITS + 1 if distance == 2 else None
     near = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other"))) <= distance
     if limit is None:
         others = index.select("part", "value", F.col("node").alias("b"), F.col("fingerprint").alias("other"))
@@ -155,7 +155,7 @@ def links(nodes: DataFrame, distance: int = MAX_DISTANCE, parts: int = PARTS) ->
     others = others.select("part", "value", F.col("node").alias("b"), F.col("fingerprint").alias("other"))
     compared = few.join(others, ["part", "value"]).where(near & (F.col("node") != F.col("b"))).selectExpr("node a", "b")
 
-    around = F.explode(F.array(*(F.lit(_signed(flip)) for flip in [0, *(1 << bit for bit in range(BITS))][: 1 + BITS * (distance > 1)])))
+    around = F.explode(F.array(*(F.lit(_signed(flip)) for flip in [0, *(1 << bit for bit in range(BITS))])))
     meeting = counted.where(F.col("met") > limit).select("node", "fingerprint", around.alias("flip"))
     meeting = meeting.groupBy(F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("place"))
     # At most 65 distinct fingerprints can meet at one place.
