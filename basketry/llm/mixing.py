@@ -129,7 +129,10 @@ def mix(docs: DataFrame, seed: int = 0, weights: tuple[float, ...] = WEIGHTS, mo
 
 
 def mixed_documents(docs: DataFrame, seed: int = 0, id_col: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` that the mix takes, each as often as it takes them, columns as they are."""
-    taken = mix(docs, seed, id_col=id_col).where("copies > 0").select(F.col(id_col).alias("_taken"), "copies")
-    rows = docs.join(taken, docs[id_col] == taken["_taken"])
-    return rows.select(*(docs[c] for c in docs.columns), F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("_copy")).drop("_copy")
+    """The rows of ``docs`` that the mix takes, each as often as it takes them, columns as they are.
+
+    Rows that share an id, or have none, are taken equally often: as often as the most taken of them.
+    """
+    taken = mix(docs, seed, id_col=id_col).groupBy(F.col(id_col).alias("_taken")).agg(F.max("copies").alias("_copies"))
+    rows = docs.join(taken.where("_copies > 0"), docs[id_col].eqNullSafe(taken["_taken"]))
+    return rows.select(*(docs[c] for c in docs.columns), F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))).alias("_copy")).drop("_copy")

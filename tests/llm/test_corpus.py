@@ -95,9 +95,11 @@ def test_compression_bands_reject_repeats_and_noise():
     assert not quality.ratio_in_band(b"again and again " * 400, compressor)[1]
 
 
-def test_near_duplicates_link_all_fingerprints_within_two_bits(spark):
+@pytest.mark.parametrize("distance", [1, 2, 3])
+def test_near_duplicates_link_all_fingerprints_within_the_distance(spark, distance):
     hub = RANDOM.getrandbits(62)
-    values = {0, *(RANDOM.getrandbits(62) for _ in range(50)), *(hub ^ (1 << a) ^ (1 << b) for a in range(30) for b in range(a))}
+    values = {0, *(RANDOM.getrandbits(62) for _ in range(50)), *(hub ^ (1 << a) ^ (1 << b) for a in range(30) for b in range(a)),
+              *(hub ^ (1 << 40) ^ (1 << a) for a in range(0, 30, 3)), *(hub ^ (7 << 50) ^ (1 << a) for a in range(9))}
     nodes = sorted(values)
     parent = list(range(len(nodes)))
 
@@ -108,11 +110,11 @@ def test_near_duplicates_link_all_fingerprints_within_two_bits(spark):
 
     for i, x in enumerate(nodes):
         for j in range(i):
-            if (x ^ nodes[j]).bit_count() <= 2:
+            if (x ^ nodes[j]).bit_count() <= distance:
                 a, b = find(i), find(j)
                 parent[max(a, b)] = min(a, b)
     frame = spark.createDataFrame(list(enumerate(nodes)), "node bigint, fingerprint bigint")
-    found = {r.node: r.component for r in components.components(simhash.links(frame)).collect()}
+    found = {r.node: r.component for r in components.components(simhash.links(frame, distance)).collect()}
     assert {i: found.get(i, i) for i in range(len(nodes))} == {i: find(i) for i in range(len(nodes))}
 
 
@@ -149,6 +151,15 @@ def test_mix_meets_its_targets(spark):
     assert all(abs(r.taken - r.target) <= 1 and r.most <= 3 for r in sums) and found.count() == 602
 
 
+def test_mixed_documents_take_rows_of_one_id_alike(spark):
+    rows = [(i // 2 if i < 8 else i, prose(3 + i), "ab"[i % 2], i) for i in range(60)] + [(None, "no id", "a", 60), (None, "nor here", "b", 61)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, copies int")
+    found = mixing.mixed_documents(docs)
+    assert found.columns == docs.columns
+    times = Counter(r.copies for r in found.collect())
+    assert all(times[i] == times[i + 1] for i in (0, 2, 4, 6, 60)) and max(times.values()) <= 3
+
+
 def test_exact_subset_sum():
     for _ in range(50):
         lengths = RANDOM.sample(range(2, 40), 4)
@@ -210,9 +221,12 @@ def test_window_entropy_equals_plain_entropy(spark):
 
 
 def test_licenses(spark):
-    rows = [(1, f"{prose(30)}\nReleased under the  MIT license\n{prose(9)}"), (2, "Licensed under CC BY-NC 4.0."), (3, prose(60)), (4, None), (5, "")]
+    rows = [(1, f"{prose(30)}\nReleased under the  MIT license\n{prose(9)}"), (2, "Licensed under CC BY-NC 4.0."), (3, prose(60)), (4, None), (5, ""),
+            (6, f"# {prose(12)}\n#\n# Permission is hereby granted, free of charge, to any person\n# obtaining a copy of this software and associated documentation\n"
+                f"# files (the \"Software\"), to deal in the Software without restriction\n\n{prose(20)}")]
     found = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
-    assert {(r.doc_id, r.license) for r in found if r.dice == 1} == {(1, "MIT"), (2, "CC-BY-NC-4.0")} and {r.doc_id for r in found} == {1, 2}
+    assert {(r.doc_id, r.license) for r in found if r.dice == 1} == {(1, "MIT"), (2, "CC-BY-NC-4.0"), (6, "MIT")}
+    assert {r.doc_id for r in found} == {1, 2, 6} and all(r.notices == 1 for r in found)
 
 
 def test_toxicity_on_held_out_texts():
