@@ -1,9 +1,10 @@
 """Document fingerprints by consistent weighted sampling.
 
-A text is a bag of word pairs, weighted by how often they occur. Every pair draws two gamma variates
-and a uniform one from its own hash; they give it a sample and a rank that depend on its weight. The
-least rank in each of ``BINS`` bins is kept, so two texts agree in a bin with a probability equal to
-the generalised Jaccard similarity (sum of least weights over sum of greatest) of their pairs.
+A text is a bag of word pairs, weighted by how often they occur. The occurrences of a pair are
+numbered, and each has a rank of its own in each of ``DRAWS`` draws; the least rank in a text is the
+draw's sample. Texts share as many numbered occurrences of a pair as the lesser of its weights, so two
+texts agree in a draw with a probability equal to the generalised Jaccard similarity (sum of least
+weights over sum of greatest) of their pairs.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BINS = 128
+DRAWS = 128
 _SPACE = r"[\x20\x09-\x0D]+"
 
 
@@ -47,11 +48,6 @@ def edited(text: Column, after: Column) -> Column:
     return F.concat(F.substring(text, F.lit(1), F.length(text) - half), F.substring(after, F.lit(1), half))
 
 
-def _uniform(term: str, draw: int) -> Column:
-    """A number between 0 and 1, neither included, from a term's hash."""
-    return (F.shiftrightunsigned(F.xxhash64(term, F.lit(draw)), 11).cast("double") + 0.5) / float(1 << 53)
-
-
 def _once(value: Column, then: Callable[[Column], Column]) -> Column:
     """``then(value)`` with the value computed once, however often ``then`` names it."""
     return F.transform(F.array(value), then)[0]
@@ -79,46 +75,37 @@ def weighted_pairs(text: Column) -> Column:
     return _once(words, lambda w: _once(hashes(w), lambda terms: _once(runs(terms), lambda firsts: weighted(firsts, F.size(terms)))))
 
 
-def signatures(texts: DataFrame, keys: list[str], sides: dict[str, Column], bins: int = BINS) -> DataFrame:
-    """``keys`` and, for each text in ``sides``, its signature: a map from bin to sample, empty without words.
+def signatures(texts: DataFrame, keys: list[str], sides: dict[str, Column], draws: int = DRAWS) -> DataFrame:
+    """``keys`` and, for each text in ``sides``, its signature: an array of one sample for each draw, empty without words.
 
     Rows with equal keys count as one. If ``texts`` is dealt out by one of ``keys``, nothing is shuffled.
     """
     each = F.explode(F.array(*(F.struct(F.lit(i).alias("side"), text.alias("text")) for i, text in enumerate(sides.values()))))
     found = texts.select(*keys, each.alias("s")).select(*keys, "s.side", F.explode_outer(weighted_pairs(F.col("s.text"))).alias("p"))
-    found = found.select(*keys, "side", "p.term", F.log("p.weight").alias("log_weight"))
-    drawn = found.select(
-        *keys, "side", "term", F.pmod("term", F.lit(bins)).cast("int").alias("bin"), "log_weight",
-        (-F.log(_uniform("term", 1) * _uniform("term", 2))).alias("r"), (-F.log(_uniform("term", 3) * _uniform("term", 4))).alias("c"),
-        _uniform("term", 5).alias("shift"))
-    level = drawn.withColumn("level", F.floor(F.col("log_weight") / F.col("r") + F.col("shift")))
-    rank = F.log("c") - F.col("r") * (F.col("level") - F.col("shift") + 1)
-    sample = F.xxhash64("term", "level").bitwiseAND(F.lit(0xFFFF)).cast("int")
-    least = level.select(*keys, "side", "bin", rank.alias("rank"), sample.alias("sample")).groupBy(*keys, "side", "bin").agg(
-        F.min_by("sample", "rank").alias("sample"))
-    kept = least.groupBy(*keys).agg(F.collect_list(F.struct("side", "bin", "sample")).alias("kept"))
-
-    def signature(side: int) -> Column:
-        own = F.filter("kept", lambda x: (x["side"] == side) & x["bin"].isNotNull())
-        return F.map_from_entries(F.transform(own, lambda x: F.struct(x["bin"], x["sample"])))
-
-    return kept.select(*keys, *(signature(i).alias(name) for i, name in enumerate(sides)))
+    found = found.select(*keys, "side", "p.term", F.explode(F.sequence(F.lit(1), F.coalesce("p.weight", F.lit(1)))).alias("number"))
+    found = found.select(*keys, "side", F.col("term").isNotNull().alias("filled"), F.xxhash64("term", "number").alias("one"))
+    # Hashes of different occurrences differ in more than the few bits that tell the draws apart.
+    ranks = [F.min(F.xxhash64(F.col("one").bitwiseXOR(F.lit(i).cast("bigint")))).alias(f"least{i}") for i in range(draws)]
+    least = found.groupBy(*keys, "side").agg(F.max("filled").alias("filled"), *ranks)
+    samples = F.array(*(F.col(f"least{i}").bitwiseAND(F.lit(0xFFFF)).cast("int") for i in range(draws)))
+    signed = least.select(*keys, "side", F.when(F.col("filled"), samples).otherwise(F.array().cast("array<int>")).alias("signature"))
+    return signed.groupBy(*keys).agg(*(F.first(F.when(F.col("side") == i, F.col("signature")), ignorenulls=True).alias(name)
+                                       for i, name in enumerate(sides)))
 
 
-def written(signature: Column, bins: int = BINS) -> Column:
-    """A signature as text: four hexadecimal digits for each bin, ``----`` for an empty one."""
-    return F.array_join(F.transform(F.sequence(F.lit(0), F.lit(bins - 1)), lambda i: F.coalesce(
-        F.lower(F.lpad(F.hex(F.element_at(signature, i)), 4, "0")), F.lit("----"))), "")
+def written(signature: Column, draws: int = DRAWS) -> Column:
+    """A signature as text: four hexadecimal digits for each draw, ``----`` if it is empty."""
+    digits = F.array_join(F.transform(signature, lambda sample: F.lower(F.lpad(F.hex(sample), 4, "0"))), "")
+    return F.when(F.size(signature) == 0, "----" * draws).otherwise(digits)
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """The share of bins, among those filled in either signature, that hold the same sample; 1 if both are empty."""
-    same = F.size(F.filter(F.map_keys(one), lambda i: F.element_at(one, i) == F.element_at(other, i)))
-    filled = F.size(F.array_union(F.map_keys(one), F.map_keys(other)))
-    return F.when(filled == 0, 1.0).otherwise(same / filled)
+    """The share of draws in which both signatures hold the same sample; 1 if both are empty, 0 if one is."""
+    same = F.size(F.filter(F.zip_with(one, other, lambda a, b: a == b), lambda equal: equal))
+    return F.when((F.size(one) == 0) & (F.size(other) == 0), 1.0).otherwise(same / F.greatest(F.size(one), F.size(other)))
 
 
-def fingerprint_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", bins: int = BINS) -> DataFrame:
+def fingerprint_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", draws: int = DRAWS) -> DataFrame:
     """Fingerprints of all texts and of their edited versions, and how alike they are.
 
     Returns ``id_col``, ``n_chars``, ``edited_sha256``, ``fingerprint``, ``edited_fingerprint``,
@@ -131,10 +118,10 @@ def fingerprint_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         "part", "guest", "id", "text", F.length("text").cast("long").alias("n_chars"), changed.alias("edited"))
     texts = texts.withColumn("edited_sha256", F.sha2("edited", 256))
     keys = ["part", "guest", "id", "n_chars", "edited_sha256"]
-    both = signatures(texts, keys, {"own": F.col("text"), "other": F.when(~F.col("guest"), F.col("edited"))}, bins)
+    both = signatures(texts, keys, {"own": F.col("text"), "other": F.when(~F.col("guest"), F.col("edited"))}, draws)
     down = Window.partitionBy("part").orderBy("guest", F.desc("id"))
     both = both.withColumn("next", F.lead("own").over(down)).where(~F.col("guest"))
     return both.select(
-        F.col("id").alias(id_col), "n_chars", "edited_sha256", written(F.col("own"), bins).alias("fingerprint"),
-        written(F.col("other"), bins).alias("edited_fingerprint"), likeness(F.col("own"), F.col("other")).alias("near_edited"),
+        F.col("id").alias(id_col), "n_chars", "edited_sha256", written(F.col("own"), draws).alias("fingerprint"),
+        written(F.col("other"), draws).alias("edited_fingerprint"), likeness(F.col("own"), F.col("other")).alias("near_edited"),
         likeness(F.col("own"), F.col("next")).alias("near_next"))

@@ -196,6 +196,14 @@ def test_fingerprints_estimate_generalised_jaccard(docs):
     assert found[5].fingerprint == found[6].fingerprint and found[6].near_next == 1 and found[9].near_next < 0.1
 
 
+def test_fingerprints_weigh_frequent_pairs(spark):
+    often = " ".join(["one two three four five"] * 1000)
+    row = spark.createDataFrame([(1, f"{often} {prose(50)}", f"{often} {prose(50)}", "")], "id int, a string, b string, none string")
+    found = fingerprints.signatures(row, ["id"], {name: F.col(name) for name in ("a", "b", "none")})
+    near = found.select(fingerprints.likeness(F.col("a"), F.col("b")), fingerprints.likeness(F.col("a"), F.col("none"))).first()
+    assert near[0] > 0.9 and near[1] == 0
+
+
 def test_known_secrets_equal_plain_patterns(docs):
     patterns = (("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
                 ("access", r"AKIA[A-Z0-9]+", 0, 16), ("hex", r"[0-9a-f]+", 0, 32))
