@@ -14,7 +14,6 @@ from basketry.llm.batches import text_blocks, texts_of
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 WINDOW_WORDS = 5
-CHUNK_BYTES = 4096
 MAX_CHUNKS_OUTSIDE = 0.25
 # Compressed size over size that ordinary prose stays within, by length: (bytes up to, lowest, highest).
 # Short texts compress less, because the frame and its tables weigh more.
@@ -27,7 +26,9 @@ BANDS = (
     (16384, 0.24, 0.68),
     (float("inf"), 0.20, 0.66),
 )
-CHUNK_BAND = (0.24, 0.70)
+# The same for chunks: (bytes, lowest, highest). A text is cut into the longest chunks that it holds four of.
+CHUNK_BANDS = ((4096, 0.24, 0.70), (2048, 0.28, 0.72), (1024, 0.32, 0.75), (512, 0.34, 0.80), (256, 0.36, 0.88))
+LEAST_CHUNKS = 4
 _SYMBOLS = b"#*$%&|<>"
 
 
@@ -58,12 +59,11 @@ def ratio_in_band(text: bytes, compressor: zstandard.ZstdCompressor) -> tuple[fl
     low, high = next((low, high) for most, low, high in BANDS if len(text) <= most)
     if not low <= ratio <= high:
         return ratio, False
-    outside = chunks = 0
-    for start in range(0, len(text) - CHUNK_BYTES + 1, CHUNK_BYTES):
-        part = len(compressor.compress(text[start : start + CHUNK_BYTES])) / CHUNK_BYTES
-        chunks += 1
-        outside += not CHUNK_BAND[0] <= part <= CHUNK_BAND[1]
-    return ratio, outside <= MAX_CHUNKS_OUTSIDE * chunks
+    size, low, high = next((band for band in CHUNK_BANDS if LEAST_CHUNKS * band[0] <= len(text)), CHUNK_BANDS[-1])
+    # The last chunk ends with the text, so it may overlap the one before. A text below the least size is its own chunk.
+    starts = [*range(0, len(text) - size, size), len(text) - size] if len(text) >= size else []
+    parts = (len(compressor.compress(text[start : start + size])) / size for start in starts)
+    return ratio, sum(not low <= part <= high for part in parts) <= MAX_CHUNKS_OUTSIDE * len(starts)
 
 
 def signals(text: str, compressor: zstandard.ZstdCompressor) -> tuple:

@@ -95,6 +95,20 @@ def test_compression_bands_reject_repeats_and_noise():
     assert not quality.ratio_in_band(b"again and again " * 400, compressor)[1]
 
 
+@pytest.mark.parametrize("size", [600, 3900, 8100, 18000])
+def test_chunks_reach_the_end_of_every_text(size):
+    import base64
+
+    import zstandard
+
+    compressor = zstandard.ZstdCompressor(level=3, write_content_size=False)
+    half = LONG.encode()[: size // 2]
+    # Made up for the test: random bytes stand for junk.
+    junk = base64.b64encode(RANDOM.randbytes(size))[: size // 2]
+    assert quality.ratio_in_band(LONG.encode()[:size], compressor)[1]
+    assert not quality.ratio_in_band(half + junk, compressor)[1] and not quality.ratio_in_band(junk + half, compressor)[1]
+
+
 @pytest.mark.parametrize("distance", [1, 2, 3])
 def test_near_duplicates_link_all_fingerprints_within_the_distance(spark, distance):
     hub = RANDOM.getrandbits(62)
