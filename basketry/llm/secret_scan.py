@@ -26,12 +26,11 @@ CLASSES = (
     (r"^(?=.*[0-9])(?=.*[a-zA-Z])", 3.5),
     (r"^(?=.*[a-z].*[A-Z].*[a-z].*[A-Z])[A-Za-z]+$", 4.1),
 )
-# Harmless strings that look random: identifiers, paths of plain words, and examples.
-ALLOWED = (
-    r"(?i)^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$",
-    r"^/?[A-Za-z]+([/_-]+[A-Za-z]+)+[/_-]?[0-9]{0,4}$",
-    r"(?i)example|sample|placeholder|0123456789|abcdefgh|x{8}",
-)
+# Harmless strings that look random: identifiers, and paths of plain words.
+IDENTIFIER = r"(?i)^[/_-]*[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}[/_-]*$"
+PATH = r"^[/_-]*[A-Za-z]+([/_-]+[A-Za-z]+)+[/_-]*[0-9]{0,4}$"
+# A part of a string, between separators, that marks itself as an example.
+EXAMPLE = r"(?i)(?<![a-z0-9+])[a-z0-9+]*?(?:example|sample|placeholder|0123456789|abcdefgh|x{8})[a-z0-9+]*+"
 REPLACEMENT = "[secret]"
 _SPANS = "array<struct<start:int,place:int,end:int,kind:string,found:string>>"
 
@@ -92,19 +91,42 @@ def highest_entropy(text: Column, window: int = WINDOW) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1))), start, step, lambda s: s["best"])
 
 
+def _moved(spans: Column, by: Column) -> Column:
+    return F.transform(spans, lambda s: s.withField("start", s["start"] + by).withField("end", s["end"] + by))
+
+
+def _outside(span: Column, cuts: Column) -> Column:
+    """What is left of a span outside ``cuts``, if long enough for a window."""
+    start = F.struct(span["start"].alias("at"), F.array().cast(_SPANS).alias("spans"))
+    behind = F.struct(span["end"].alias("start"), span["place"].alias("place"), span["end"].alias("end"), span["kind"].alias("kind"), F.lit("").alias("found"))
+
+    def step(done: Column, cut: Column) -> Column:
+        found = F.substring(span["found"], done["at"] - span["start"] + 1, cut["start"] - done["at"])
+        left = F.struct(done["at"].alias("start"), span["place"].alias("place"), cut["start"].alias("end"), span["kind"].alias("kind"), found.alias("found"))
+        spans = F.when(cut["start"] - done["at"] >= WINDOW, F.concat(done["spans"], F.array(left).cast(_SPANS))).otherwise(done["spans"])
+        return F.struct(F.greatest(done["at"], cut["end"]).alias("at"), spans.alias("spans"))
+
+    within = F.filter(cuts, lambda c: (c["start"] < span["end"]) & (c["end"] > span["start"]))
+    return F.aggregate(F.concat(F.array_sort(within), F.array(behind).cast(_SPANS)), start, step, lambda done: done["spans"])
+
+
 def random_strings(text: Column, known: Column) -> Column:
     """Spans of candidate strings whose entropy is too high for their character class.
 
-    Allowed strings, and those that overlap a ``known`` span, are left out.
+    ``known`` spans and parts that mark themselves as examples are cut out of a candidate, and what is
+    left is tested. Of a path of plain words, each word that is long enough is tested by itself.
     """
     found = _matches(text, CANDIDATE, len(KINDS), "random")
-    allowed = "|".join(f"(?:{pattern})" for pattern in ALLOWED)
 
     def limit(s: Column) -> Column:
         return F.coalesce(*(F.when(s["found"].rlike(pattern), least) for pattern, least in CLASSES), F.lit(NEVER))
 
-    open_ = F.filter(found, lambda s: ~s["found"].rlike(allowed) & (limit(s) < NEVER)
-                     & ~F.exists(known, lambda k: (k["start"] < s["end"]) & (k["end"] > s["start"])))
+    def inner(s: Column, pattern: str) -> Column:
+        return _moved(_matches(s["found"], pattern, len(KINDS), "random"), s["start"])
+
+    left = F.flatten(F.transform(found, lambda s: _outside(s, F.concat(known, inner(s, EXAMPLE)))))
+    tested = F.flatten(F.transform(left, lambda s: F.when(s["found"].rlike(PATH), inner(s, f"[A-Za-z]{{{WINDOW},}}")).otherwise(F.array(s).cast(_SPANS))))
+    open_ = F.filter(tested, lambda s: ~s["found"].rlike(IDENTIFIER) & (limit(s) < NEVER))
     return F.filter(open_, lambda s: highest_entropy(s["found"]) >= limit(s))
 
 

@@ -232,6 +232,17 @@ def test_known_secrets_equal_plain_patterns(docs):
     assert KEY not in hidden[15].text + hidden[17].text and hidden[5].text == LONG
 
 
+def test_secrets_beside_harmless_parts(spark):
+    # Made up for the test: keys that no system uses.
+    token, letters, access = "xK3v9QzR7tLw2BnY8mHcPq5d", "QwErTyUiOpAsDfGhJkLzXcVb", "AKIA" + "Q7" * 8
+    texts = [f"/examples/{token}", f"{access}/{token}", f"{token}-{access}", f"/docs/{letters}", "/examples/of/plain/words/only",
+             "/sample/123e4567-e89b-12d3-a456-426614174000"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    hidden = by_id(secret_scan.hide_secrets(rows))
+    assert not any(key in hidden[i].text for i in range(4) for key in (token, letters, access))
+    assert [hidden[i].text for i in (4, 5)] == texts[4:]
+
+
 def test_window_entropy_equals_plain_entropy(spark):
     from math import log2
 
