@@ -24,16 +24,17 @@ _WORDS = regex.compile(WORD_PATTERN)
 def split_words(text: str, size: int = SPLIT_CHARS) -> Iterator[list[str]]:
     """The words of a text, in lists that each cover about ``size`` characters.
 
-    The last word of a stretch may go on beyond it, so it is found again with the next stretch.
+    The last word of a stretch may go on beyond it, and so may the one before, if a contraction such as
+    're is cut behind its r. Both are found again with the next stretch.
     """
     start, reach = 0, size
     while start < len(text):
         words = _WORDS.findall(text, start, start + reach)
         if start + reach < len(text):
-            if len(words) < 2:
+            if len(words) < 3:
                 reach *= 2
                 continue
-            words.pop()
+            del words[-2:]
         yield words
         start, reach = start + sum(map(len, words)), size
 

@@ -67,8 +67,9 @@ def test_token_counts_equal_the_library(docs, vocabulary):
 
 
 def test_words_split_alike_in_stretches():
-    text = " it's  a\n\n\nlong  test " * 20 + " " * 90 + "b" * 90
-    assert [w for part in token_counts.split_words(text, 7) for w in part] == [w for part in token_counts.split_words(text) for w in part]
+    text = " it's  a\n\n\nlong  test we're they've she'll " * 20 + " " * 90 + "b" * 90
+    for size in range(5, 40):
+        assert [w for part in token_counts.split_words(text, size) for w in part] == [w for part in token_counts.split_words(text) for w in part]
 
 
 def test_quality_signals_equal_plain_counts(docs):
