@@ -1,11 +1,11 @@
-"""Ready-to-run jobs over the ``documents`` and ``labels`` tables of a data folder."""
+"""Ready-to-run jobs over the text tables of a data folder: ``documents``, ``labels``, ``pages`` and ``benchmark``."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm import fingerprints, license_scan, mixing, packing, quality, secret_scan, sharding, simhash, toxicity
+from basketry.llm import fingerprints, license_scan, mixing, packing, page_text, quality, secret_scan, sharding, simhash, toxicity
 from basketry.llm import token_counts as counting
 from basketry.llm.bpe import vocabulary_path
 
@@ -74,3 +74,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality signals of every document and whether it is fit for training."""
     return quality.score_quality(_table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page, without menus, adverts and other furniture."""
+    return page_text.extract_pages(_table(spark, data_dir, "pages"))
