@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm import fingerprints, license_scan, mixing, packing, page_text, quality, secret_scan, sharding, simhash, toxicity
+from basketry.llm import fingerprints, license_scan, mixing, packing, page_text, quality, search, secret_scan, sharding, simhash, toxicity
 from basketry.llm import token_counts as counting
 from basketry.llm.bpe import vocabulary_path
 
@@ -79,3 +79,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page, without menus, adverts and other furniture."""
     return page_text.extract_pages(_table(spark, data_dir, "pages"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents most like each benchmark item, to find what a corpus has of a benchmark."""
+    return search.rank_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
