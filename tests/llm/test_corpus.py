@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -233,6 +235,20 @@ def test_known_secrets_equal_plain_patterns(docs):
     assert KEY not in hidden[15].text + hidden[17].text and hidden[5].text == LONG
 
 
+def test_long_strings_take_linear_time(spark):
+    """Strings as they occur in texts with embedded images and generated paths, and many secrets in one text; all made up."""
+    random = RANDOM.randbytes(750_000)
+    image, path = base64.b64encode(random).decode(), "ab/" * 100_000
+    keys = " ".join(random[i : i + 20].hex() for i in range(0, 200_000, 20))
+    rows = spark.createDataFrame([(1, f"see {image} ."), (2, path), (3, keys), (4, "a" * 300_000), (5, "aB" * 9 + "a" * 300_000)], "doc_id int, text string")
+    started = time.monotonic()
+    found, hidden = by_id(secret_scan.secret_report(rows)), by_id(secret_scan.hide_secrets(rows))
+    assert found[1].spans == f"random:4:{4 + len(image)}" and hidden[1].text == "see [secret] ."
+    assert found[2].spans == "" and hidden[2].text == path
+    assert found[3].n_hex == 10_000 and hidden[3].text == " ".join(["[secret]"] * 10_000)
+    assert time.monotonic() - started < 60
+
+
 def test_secrets_beside_harmless_parts(spark):
     # Made up for the test: keys that no system uses.
     token, letters, access = "xK3v9QzR7tLw2BnY8mHcPq5d", "QwErTyUiOpAsDfGhJkLzXcVb", "AKIA" + "Q7" * 8
