@@ -7,9 +7,11 @@ of its length.
 
 from __future__ import annotations
 
+import re
 import zlib
 from bisect import insort
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +22,34 @@ from basketry.llm.batches import text_blocks, texts_of
 from basketry.llm.bpe import encoder
 from basketry.llm.ranks import add_ranks
 from basketry.llm.storage import stored
+from basketry.llm.token_counts import split_words
 
 CAPACITY = 2048
 END_ID = 0
+# The encoder's pattern search gives up on runs of a million blanks; longer texts are cut into words here.
+ENCODED_CHARS = 500_000
 PIECES = "piece int, start bigint, length bigint, ids_crc32 bigint"
 
 
+def token_ids(text: str, vocabulary: str) -> np.ndarray:
+    """The ids of a text of any length; a special token's string gives that token."""
+    encode = encoder(vocabulary)
+    if len(text) <= ENCODED_CHARS:
+        return encode.encode_to_numpy(text, allowed_special="all")
+    special = "|".join(map(re.escape, sorted(encode.special_tokens_set, key=len, reverse=True)))
+    parts: list[list[int]] = []
+    known: dict[str, list[int]] = {}
+    for number, part in enumerate(re.split(f"({special})", text) if special else [text]):
+        if number % 2:
+            parts.append([encode.encode_single_token(part)])
+            continue
+        for word in chain.from_iterable(split_words(part)):
+            if word not in known:
+                known[word] = encode._encode_single_piece(word)
+            parts.append(known[word])
+    return np.fromiter(chain.from_iterable(parts), np.uint32)
+
+
 def pieces(
     docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -36,11 +60,10 @@ def pieces(
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(vocabulary).encode_to_numpy
         for block in text_blocks(batches, text_col):
             rows, places = [], []
             for row, text in enumerate(texts_of(block, text_col)):
-                ids = np.append(encode(text, allowed_special="all"), END_ID).astype("<u4")
+                ids = np.append(token_ids(text, vocabulary), END_ID).astype("<u4")
                 bounds = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
                 for number, (start, end) in enumerate(zip(bounds, bounds[1:], strict=False)):
                     rows.append(row)

@@ -7,7 +7,9 @@ import hashlib
 import os
 import random
 import re
+import struct
 import time
+import zlib
 from collections import Counter
 
 import pytest
@@ -153,6 +155,7 @@ def test_packing_is_gapless_and_keeps_all_tokens(docs, vocabulary):
     by_doc, by_sequence = {}, {}
     for r in sorted(rows, key=lambda r: (r.doc_id, r.piece)):
         assert r.start == by_doc.get(r.doc_id, 0)
+        assert r.ids_crc32 == zlib.crc32(struct.pack(f"<{r.length}I", *ids[r.doc_id][r.start : r.start + r.length]))
         by_doc[r.doc_id] = r.start + r.length
     for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
         assert r.offset == by_sequence.get(r.sequence_id, 0)
@@ -161,6 +164,13 @@ def test_packing_is_gapless_and_keeps_all_tokens(docs, vocabulary):
     assert len(by_sequence) <= sum(map(len, ids)) / 64 * 1.1 + 1
 
 
+def test_long_texts_have_the_librarys_ids(vocabulary, monkeypatch):
+    texts = ["x" + " " * 5_000_000 + "y", "\n" * 1_100_000, *(t or "" for t in TEXTS), "it's <|endoftext|>  \t we're\n\n x" * 9]
+    assert [list(packing.token_ids(t, vocabulary)) for t in texts] == library_ids(vocabulary, texts)
+    monkeypatch.setattr(packing, "ENCODED_CHARS", 10)
+    assert [list(packing.token_ids(t, vocabulary)) for t in texts[2:]] == library_ids(vocabulary, texts[2:])
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(i, " ".join("w" * (1 + i * 7 % 40)), "abc"[min(2, i % 9)]) for i in range(600)] + [(600, None, None), (601, "", "a")]
     found = mixing.mix(spark.createDataFrame(rows, "doc_id bigint, text string, source string"), seed=3)
