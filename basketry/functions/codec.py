@@ -6,6 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 PREVIEW_CHARS = 100
+# A number written out in full or with an exponent, and nothing else.
+DECIMAL_LITERAL = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 
 
 def url_decode_key(key: Column) -> Column:

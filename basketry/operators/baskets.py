@@ -7,7 +7,9 @@ hot order key (such as the null order) is bounded by the vocabulary, not by its
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
+from functools import lru_cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -68,8 +70,22 @@ def normalized_item(value: Column) -> Column:
     """``value`` without outer white space of any kind and without differences of letter case."""
     blank = r"[\s\x{85}\x{1C}-\x{1F}\p{Z}]+"
     trimmed = F.regexp_replace(value, f"^{blank}|{blank}$", "")
-    # Going through upper case joins letters with two lower-case forms; 'ß' equals 'ss' without case.
-    return F.replace(F.translate(F.lower(F.upper(trimmed)), "ς", "σ"), F.lit("ß"), F.lit("ss"))
+    return F.when(trimmed.rlike(r"^\p{ASCII}*\z"), F.lower(trimmed)).otherwise(folded(trimmed))
+
+
+@lru_cache(maxsize=1)
+def case_foldings() -> dict[str, str]:
+    """What full Unicode case folding makes of each character that it changes."""
+    characters = map(chr, (*range(0xD800), *range(0xE000, sys.maxunicode + 1)))
+    return {character: character.casefold() for character in characters if character.casefold() != character}
+
+
+def folded(value: Column) -> Column:
+    """``value`` under full Unicode case folding, in which a character may become several."""
+    single = {character: fold for character, fold in case_foldings().items() if len(fold) == 1}
+    value = F.translate(value, "".join(single), "".join(single.values()))
+    several = {character: fold for character, fold in case_foldings().items() if len(fold) > 1}
+    return reduce(lambda text, character: F.replace(text, F.lit(character), F.lit(several[character])), several, value)
 
 
 def follow_ups(lines: DataFrame, customer: str, item: str, day: str) -> DataFrame:

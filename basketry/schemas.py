@@ -69,31 +69,3 @@ RUN_LOG_SCHEMA = T.StructType(
         T.StructField("tags", T.MapType(T.StringType(), T.StringType()), False),
     ]
 )
-
-# Arrival notifications: only the fields the handler reads.
-NOTIFICATION_SCHEMA = T.StructType(
-    [
-        T.StructField(
-            "Records",
-            T.ArrayType(
-                T.StructType(
-                    [
-                        T.StructField(
-                            "s3",
-                            T.StructType(
-                                [
-                                    T.StructField(
-                                        "bucket", T.StructType([T.StructField("name", T.StringType())])
-                                    ),
-                                    T.StructField(
-                                        "object", T.StructType([T.StructField("key", T.StringType())])
-                                    ),
-                                ]
-                            ),
-                        )
-                    ]
-                )
-            ),
-        )
-    ]
-)

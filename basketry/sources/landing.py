@@ -8,11 +8,10 @@ small derived columns (validity, preview, digest) do.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.codec import PREVIEW_CHARS, preview, url_decode_key, utf8_text
-from basketry.schemas import NOTIFICATION_SCHEMA
 from basketry.sources.text_csv import beside_contents
 
 OK, NO_RECORDS, FAILED = 200, 400, 500
@@ -22,40 +21,38 @@ def parse_notifications(events: DataFrame, payload: str = "payload", keep: tuple
     """One row per record of every notification, with its index, bucket, decoded key, URI and status.
 
     Valid JSON without records gives one row with a null index and status 400; invalid JSON one
-    such row with status 500; a record lacking its bucket or key status 500 with null key and URI.
+    such row with status 500; a record whose bucket or key is missing or no string status 500 with
+    null key and URI. Payloads are read as variants, so an odd record leaves the others as they are.
     """
-    parsed = events.select(
-        "event_id",
-        *keep,
-        F.get_json_object(F.col(payload), "$").isNotNull().alias("_valid"),
-        F.from_json(F.col(payload), NOTIFICATION_SCHEMA).alias("_doc"),
-    )
-    rows = parsed.select(
-        "event_id", *keep, "_valid",
-        F.posexplode_outer(F.when(F.col("_valid"), F.col("_doc.Records"))).alias("record_index", "_r"),
-    )
-    bucket = F.col("_r.s3.bucket.name")
-    key = F.col("_r.s3.object.key")
+    # Between brackets, text behind a document makes it invalid, and a second one shows in the count.
+    document = F.try_parse_json(F.concat(F.lit("["), F.col(payload), F.lit("]")))
+    parsed = events.select("event_id", *keep, F.try_variant_get(document, "$", "array<variant>").alias("_documents"))
+    valid = F.coalesce(F.size("_documents") == 1, F.lit(False))
+    records = F.try_variant_get(F.when(valid, F.col("_documents")[0]), "$.Records", "array<variant>")
+    rows = parsed.select("event_id", *keep, valid.alias("_valid"), F.posexplode_outer(records).alias("record_index", "_r"))
+    rows = rows.select("event_id", *keep, "_valid", "record_index", _string_at("$.s3.bucket.name").alias("bucket"),
+                       _string_at("$.s3.object.key").alias("_key"))
     has_record = F.col("record_index").isNotNull()
-    complete = has_record & bucket.isNotNull() & key.isNotNull()
-    status = (
-        F.when(~F.col("_valid"), F.lit(FAILED))
-        .when(~has_record, F.lit(NO_RECORDS))
-        .when(complete, F.lit(OK))
-        .otherwise(F.lit(FAILED))
-    )
-    decoded = F.when(complete, url_decode_key(key))
+    complete = has_record & F.col("bucket").isNotNull() & F.col("_key").isNotNull()
+    status = F.when(complete, OK).when(F.col("_valid") & ~has_record, NO_RECORDS).otherwise(FAILED)
+    decoded = F.when(complete, url_decode_key(F.col("_key")))
     return rows.select(
         "event_id",
         *keep,
         F.col("record_index").cast("int").alias("record_index"),
-        bucket.alias("bucket"),
+        "bucket",
         decoded.alias("object_key"),
-        F.when(complete, F.concat(F.lit("s3://"), bucket, F.lit("/"), decoded)).alias("uri"),
+        F.when(complete, F.concat(F.lit("s3://"), "bucket", F.lit("/"), decoded)).alias("uri"),
         status.cast("int").alias("status"),
     )
 
 
+def _string_at(path: str) -> Column:
+    """The string at a path of a record; null if there is none or something else."""
+    kind = F.schema_of_variant(F.try_variant_get("_r", path, "variant"))
+    return F.when(kind == "STRING", F.try_variant_get("_r", path, "string"))
+
+
 def audit_files(files: DataFrame, chars: int = PREVIEW_CHARS) -> DataFrame:
     """Per landed object: UTF-8 validity and the first ``chars`` characters (null when invalid)."""
     text = utf8_text(F.col("content"))
@@ -188,8 +185,10 @@ r AS (
 e AS (SELECT event_id, valid, recs, unnest(idxs) AS i FROM r),
 f AS (
   SELECT event_id, valid, i,
-         json_extract_string(recs, '$[' || i || '].s3.bucket.name') AS bucket,
-         json_extract_string(recs, '$[' || i || '].s3.object.key') AS k
+         CASE WHEN json_type(recs, '$[' || i || '].s3.bucket.name') = 'VARCHAR'
+              THEN json_extract_string(recs, '$[' || i || '].s3.bucket.name') END AS bucket,
+         CASE WHEN json_type(recs, '$[' || i || '].s3.object.key') = 'VARCHAR'
+              THEN json_extract_string(recs, '$[' || i || '].s3.object.key') END AS k
   FROM e
 )
 SELECT event_id, CAST(i AS INTEGER) AS record_index, bucket,

@@ -50,7 +50,12 @@ def write_table(
         writer = writer.option("path", path)
     if mode == "overwrite":
         spark.sql(f"DROP TABLE IF EXISTS {quote_name(name)}")
-    writer.saveAsTable(quote_name(name))
+    if mode == "append" and path and not spark.catalog.tableExists(quote_name(name)):
+        # saveAsTable would replace what an earlier session, whose catalog is gone, left in the folder.
+        writer.save()
+        spark.catalog.createTable(quote_name(name), path, fmt)
+    else:
+        writer.saveAsTable(quote_name(name))
     return read_table(spark, name)
 
 

@@ -12,24 +12,25 @@ so the work is spread over as many tasks as there are file partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from basketry.functions.codec import utf8_text
+from basketry.functions.codec import DECIMAL_LITERAL, utf8_text
 from basketry.schemas import RAW_COLUMNS, RAW_FIELDS
 
 # One field: a quoted part (closing quote optional at the end of the file) plus any text after it,
-# or an unquoted run, or nothing. Possessive quantifiers keep long fields from deep backtracking.
-_FIELD = r'(?:"(?:[^"]++|"")*+"?[^,\r\n]*+|[^,\r\n"][^,\r\n]*+|)'
+# or an unquoted run, or nothing. A carriage return only ends a record before a line feed.
+# Possessive quantifiers keep long fields from deep backtracking.
+_PLAIN = r"(?:[^,\r\n]++|\r(?!\n))*+"
+_FIELD = r'(?:"(?:[^"]++|"")*+"?' + _PLAIN + r'|(?=[^,\r\n"]|\r(?!\n))' + _PLAIN + "|)"
 # One record: fields separated by commas; line ends inside quoted parts belong to the record.
 RECORD_PATTERN = _FIELD + r"(?:," + _FIELD + r")*+"
 FIELD_PATTERN = r"," + "(" + _FIELD + ")"
-_QUOTED = r'(?s)^"((?:[^"]++|"")*+)"?(.*)$'
+_QUOTED = r'(?s)^"((?:[^"]++|"")*+)"?(.*)\z'
 
-# Literal forms accepted for numbers: a decimal number for doubles, an integer for Quantity.
-DECIMAL_LITERAL = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
-INTEGER_LITERAL = r"^[+-]?[0-9]+$"
+# The form accepted for Quantity; other numbers are decimal.
+INTEGER_LITERAL = r"^[+-]?[0-9]+\z"
 
 _DOUBLE_COLUMNS = [n for n, t in RAW_FIELDS if isinstance(t, T.DoubleType)]
 _INT_COLUMNS = [n for n, t in RAW_FIELDS if isinstance(t, T.IntegerType)]
@@ -50,16 +51,22 @@ def first_arrivals(files: DataFrame, broadcast_limit: int = BROADCAST_REPEATED_P
 
     Only paths that landed more than once need a choice. They are found from (path, arrived_at)
     alone, counted, and broadcast when there are at most ``broadcast_limit`` of them, so the rows
-    with file contents are filtered in place and never shuffled.
+    with file contents are filtered in place. Only files of a path that landed several times at its
+    earliest arrival are shuffled; the one with the least content is taken.
     """
+    landings = files.groupBy("path", "arrived_at").agg(F.count(F.lit(1)).alias("_n"))
     repeated = (
-        files.groupBy("path")
-        .agg(F.count(F.lit(1)).alias("_landings"), F.min("arrived_at").alias("_first"))
+        landings.groupBy("path")
+        .agg(F.sum("_n").alias("_landings"), F.min(F.struct("arrived_at", "_n")).alias("_first"))
         .where(F.col("_landings") > 1)
-        .select("path", "_first")
+        .select("path", F.col("_first.arrived_at").alias("_first"), (F.col("_first._n") > 1).alias("_tied"))
     )
     joined = files.join(beside_contents(repeated, broadcast_limit), "path", "left")
-    return joined.where(F.col("_first").isNull() | (F.col("arrived_at") == F.col("_first"))).drop("_first")
+    first = joined.where(F.col("_first").isNull() | (F.col("arrived_at") == F.col("_first")))
+    tied = F.coalesce("_tied", F.lit(False))
+    one = F.row_number().over(Window.partitionBy("path").orderBy("content", *[c for c in files.columns if c != "content"]))
+    chosen = first.where(tied).withColumn("_one", one).where(F.col("_one") == 1)
+    return first.where(~tied).select(*files.columns).union(chosen.select(*files.columns))
 
 
 def records(text: Column) -> Column:

@@ -49,6 +49,20 @@ def test_notification_cases(spark):
     }
 
 
+def test_odd_records_harm_only_themselves(spark):
+    """Deliberately odd notifications: values of other types, text behind the document, repeated documents."""
+    good = json.dumps(record("a.csv"))
+    payloads = [
+        f'{{"Records": [{good}, 5, null, {json.dumps(record("b.csv", 5))}, {json.dumps(record(7))}]}}',
+        f'{{"Records": [{good}]}} x', f'{{"Records": [{good}]}}, {{}}', "", None, '{"Records": 5}', '{"Records": null}', "[]", '"text"',
+    ]
+    got = [(r.event_id, r.record_index, r.bucket, r.object_key, r.status) for r in landing.parse_notifications(events(spark, payloads)).collect()]
+    assert sorted(got, key=str) == sorted([
+        (0, 0, "landing", "a.csv", 200), (0, 1, None, None, 500), (0, 2, None, None, 500), (0, 3, None, None, 500), (0, 4, "landing", None, 500),
+        *((i, None, None, None, 500) for i in range(1, 5)), *((i, None, None, None, 400) for i in range(5, 9)),
+    ], key=str)
+
+
 def files(spark, items):
     rows = [(p, T0 + dt.timedelta(hours=h), len(b), bytearray(b)) for p, h, b in items]
     return spark.createDataFrame(rows, "path string, arrived_at timestamp, size_bytes long, content binary")
@@ -125,3 +139,19 @@ def test_csv_long_quoted_field_does_not_overflow(spark):
     content = (HEADER + "\n" + line(Order_ID="1", Product_Name=big)).encode("utf-8")
     got = text_csv.scan_files(files(spark, [("big.csv", 1, content)])).select(F.length("Product_Name")).first()[0]
     assert got == len("word, " * 20000)
+
+
+def test_paths_that_land_twice_at_one_time_are_read_once(spark):
+    landed = files(spark, [("a.csv", 1, b"h\n1\n"), ("a.csv", 1, b"h\n1\n"), ("a.csv", 2, b"h\n2\n"), ("b.csv", 3, b"h\n3\n"), ("c.csv", 1, b"y"), ("c.csv", 1, b"x")])
+    for limit in (0, 10):
+        first = text_csv.first_arrivals(landed, limit)
+        assert first.columns == landed.columns
+        assert sorted((r.path, bytes(r.content)) for r in first.collect()) == [("a.csv", b"h\n1\n"), ("b.csv", b"h\n3\n"), ("c.csv", b"x")]
+
+
+def test_line_ends_and_numbers_are_exact(spark):
+    content = 'h\r\na\rb,"5\n"\r\n\r\n"x\r\ny"\rz,"5"\n\rc\r'.encode()
+    rows = text_csv.split_files(files(spark, [("a.csv", 1, content)])).orderBy("record_number").collect()
+    assert [r.cells for r in rows] == [["a\rb", "5\n"], ["x\r\ny\rz", "5"], ["\rc\r"]]
+    numbers = spark.createDataFrame([("5",), ("5\n",), ("-1.5e3",), ("NaN",), ("5d",)], "t string")
+    assert [r[0] for r in numbers.select(F.col("t").rlike(text_csv.DECIMAL_LITERAL)).collect()] == [True, False, True, False, False]
