@@ -1,18 +1,14 @@
 """Structured Streaming jobs over arriving sales lines, landed files and notifications.
 
-Two patterns are used:
-
-* **Native state** (``item_order_counts``): a streaming de-duplication of (item, order) pairs
-  followed by a count per item, kept in Spark's state store and checkpointed.
-* **State-store de-duplication** (``dedupe_lines``): the earliest row per key and the batch that
-  first saw the key live in the state store; each batch appends the keys it saw first.
-* **Idempotent micro-batch sinks** (landed files, which must be taken at their first arrival): each
-  micro-batch is written with ``foreachBatch`` to its own ``batch_id=N`` folder in overwrite mode,
-  so a batch re-run after a failure replaces its own output and never duplicates it. The keys seen
-  so far are the rows of the earlier batch folders (``batch_id < N``, pruned by partition), so
-  first-seen logic is a left anti-join and needs no unbounded in-memory state. Within a batch the
-  earliest row per key is chosen with an aggregation, so results do not depend on how the input is
-  cut into batches as long as batches arrive in time order.
+What a job must remember between micro-batches lies in Spark's state store, so that a batch costs in
+proportion to what it holds:
+
+* **Native state**: distinct (item, order) pairs and counts (``item_order_counts``), and the earliest
+  row of each key with the times of the batches that touched it (``dedupe_lines``).
+* **Custom keyed state** (``FirstLanding``): one mark for each path whose first landing was taken.
+
+Sinks are exactly-once: Spark's file sink, or ``foreachBatch`` with a ``batch_id=N`` folder for each
+micro-batch in overwrite mode, so that a batch re-run after a failure replaces its own output.
 
 Every job takes a streaming DataFrame, a sink folder and a checkpoint folder (both below the shared
 work folder on a cluster) and returns the started query; ``trigger_available_now`` runs until the
@@ -21,38 +17,20 @@ input present at start is processed.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming.stateful_processor import TimerValues
 
 from basketry.operators.clean import fill_defaults
-from basketry.schemas import LINE_KEY, RAW_COLUMNS
+from basketry.schemas import LINE_KEY, RAW_SCHEMA
 from basketry.sources.landing import audit_files, parse_notifications
 from basketry.sources.text_csv import split_files, typed_cells
 
 BATCH_COLUMN = "batch_id"
-
-
-def _null_safe_anti(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    renamed = right.select(*[F.col(k).alias(f"_seen_{k}") for k in keys])
-    cond = None
-    for k in keys:
-        term = left[k].eqNullSafe(renamed[f"_seen_{k}"])
-        cond = term if cond is None else cond & term
-    return left.join(renamed, cond, "left_anti")
-
-
-def earlier_batches(spark, sink: str, batch_id: int, columns: Sequence[str]) -> DataFrame | None:
-    """Rows of the sink's batches before ``batch_id`` (only ``columns``), or None before any."""
-    try:
-        seen = spark.read.parquet(sink)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-    return seen.where(F.col(BATCH_COLUMN) < batch_id).select(*columns)
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def write_batch(df: DataFrame, sink: str, batch_id: int) -> None:
@@ -60,45 +38,33 @@ def write_batch(df: DataFrame, sink: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{sink}/{BATCH_COLUMN}={batch_id}")
 
 
-def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """One row per key (null matches null): the smallest by ``order`` (a map-side-combined min)."""
-    ranked = df.select(*[F.col(k) for k in keys], F.struct(*order, F.struct(*df.columns).alias("row")).alias("_o"))
-    best = ranked.groupBy(*keys).agg(F.min("_o").alias("_o"))
-    return best.select("_o.row.*")
-
-
-def _start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
-           available_now: bool) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+def _begin(writer: DataStreamWriter, checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = writer.option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def dedupe_lines(lines: DataFrame, sink: str, checkpoint: str, keys: Sequence[str] = LINE_KEY,
-                 available_now: bool = True) -> StreamingQuery:
-    """Emit each key of a line stream once: its row with the smallest ``ingested_at``.
-
-    A streaming aggregation keeps, per key, the earliest row seen and the time of the micro-batch
-    that first saw the key (``current_timestamp()`` is the batch time recorded in the checkpoint, so
-    a re-run batch sees the same value). In update mode every batch outputs the keys it touched;
-    only those first seen in this batch are appended, to the batch's own folder. Work per batch is
-    proportional to the batch, with the keys held in the state store (use the RocksDB state store
-    provider when keys outgrow executor memory).
+                 available_now: bool = True, order: Sequence[str] = ("ingested_at",)) -> StreamingQuery:
+    """Emit each key of a line stream once: its row with the smallest ``order`` in the first batch that has it.
+
+    A streaming aggregation keeps, per key, the earliest row seen and the first and last time of the
+    micro-batches that touched it (``current_timestamp()`` is the batch time recorded in the checkpoint,
+    so a re-run batch sees the same value). In update mode every batch outputs the keys it touched; only
+    those that no other batch touched before are appended, to the batch's own folder. This also holds
+    if a restarted job's clock is behind. Use the RocksDB state store provider when keys outgrow
+    executor memory.
     """
     row = F.struct(*[F.col(c) for c in lines.columns])
     stamped = lines.select("*", F.current_timestamp().alias("_batch_time"))
     state = stamped.groupBy(*keys).agg(
-        F.min_by(row, F.col("ingested_at")).alias("_row"),
+        F.min_by(row, F.struct(*order)).alias("_row"),
         F.min("_batch_time").alias("_first_batch"),
+        F.max("_batch_time").alias("_last_batch"),
     )
-    fresh = state.where(F.col("_first_batch") == F.current_timestamp()).select("_row.*")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, sink, batch_id)
-
-    writer = fresh.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    now = F.current_timestamp()
+    fresh = state.where((F.col("_first_batch") == now) & (F.col("_last_batch") == now)).select("_row.*")
+    writer = fresh.writeStream.outputMode("update").foreachBatch(lambda batch, batch_id: write_batch(batch, sink, batch_id))
+    return _begin(writer, checkpoint, available_now)
 
 
 def item_order_counts(lines: DataFrame, sink: str, checkpoint: str, item: str = "Sub_Category",
@@ -115,9 +81,7 @@ def item_order_counts(lines: DataFrame, sink: str, checkpoint: str, item: str =
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.select("item", F.col("orders").cast("bigint")), sink, batch_id)
 
-    writer = counts.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _begin(counts.writeStream.outputMode("update").foreachBatch(handle), checkpoint, available_now)
 
 
 def latest_counts(spark, sink: str) -> DataFrame:
@@ -129,72 +93,64 @@ def latest_counts(spark, sink: str) -> DataFrame:
 
 def audit_arrivals(files: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append the UTF-8 audit of every arriving file (stateless; exactly once via the checkpoint)."""
-    writer = audit_files(files).writeStream.format("parquet").option("path", sink).option(
-        "checkpointLocation", checkpoint
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _begin(audit_files(files).writeStream.format("parquet").option("path", sink), checkpoint, available_now)
 
 
 def parse_arrivals(events: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append one parsed row per record of every arriving notification (stateless)."""
-    writer = parse_notifications(events).writeStream.format("parquet").option("path", sink).option(
-        "checkpointLocation", checkpoint
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _begin(parse_notifications(events).writeStream.format("parquet").option("path", sink), checkpoint, available_now)
+
+
+class FirstLanding(StatefulProcessor):
+    """Lets the first landing of each path through, and none after it."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._taken = handle.getValueState("taken", "taken boolean")
 
+    def handleInputRows(self, key: tuple[str], rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
+        if not self._taken.exists():
+            self._taken.update((True,))
+            yield min(rows, key=lambda row: (row.arrived_at, row.content or b""))
 
-def _new_first_arrivals(batch: DataFrame, paths_sink: str, batch_id: int) -> DataFrame:
-    """Files of the batch whose path was never seen: each at its earliest arrival in the batch."""
-    spark = batch.sparkSession
-    earliest = batch.groupBy("path").agg(F.min("arrived_at").alias("arrived_at"))
-    firsts = batch.join(earliest, ["path", "arrived_at"], "left_semi")
-    seen = earlier_batches(spark, paths_sink, batch_id, ["path"])
-    return firsts if seen is None else firsts.join(seen, "path", "left_anti")
+    def close(self) -> None:
+        pass
 
 
-def ingest_files(files: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Parse newly landed CSV files into ``{root}/rows``; every path once, at its first arrival.
+def first_landings(files: DataFrame) -> DataFrame:
+    """A stream's files without later landings of a path, across all batches and restarts.
 
-    ``{root}/paths`` records each batch's accepted paths (also files that gave no rows), so a later
-    landing of the same path is ignored and a restart skips processed files.
+    Of several landings in one batch the earliest counts, and of several at that time the one with the
+    least content. The state is one mark for each path; it needs the RocksDB state store, which is set here.
     """
-    rows_sink, paths_sink = f"{root}/rows", f"{root}/paths"
+    files.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    return files.groupBy("path").transformWithState(FirstLanding(), files.schema, "Append", "None")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        firsts = _new_first_arrivals(batch, paths_sink, batch_id).persist()
-        parsed = split_files(firsts)
-        write_batch(parsed.select(*typed_cells(F.col("cells")), "source_path", "arrived_at"), rows_sink, batch_id)
-        write_batch(firsts.select("path", "arrived_at"), paths_sink, batch_id)
-        firsts.unpersist()
 
-    return _start(files, handle, checkpoint, available_now)
+def ingest_files(files: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Append the typed rows of newly landed CSV files to ``sink``; every path once, at its first landing.
+
+    Rows come with ``source_path``, ``arrived_at`` and ``record_number``.
+    """
+    rows = split_files(first_landings(files)).select(*typed_cells(F.col("cells")), "source_path", "arrived_at", "record_number")
+    return _begin(rows.writeStream.format("parquet").option("path", sink), checkpoint, available_now)
 
 
 def files_to_bronze(files: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Carry newly landed files into Bronze (``{root}/bronze``): parse, keep each key's first record.
 
-    A key loaded by an earlier batch is never replaced; within a batch the record of the earliest
-    arrival (then the earliest record of that file) wins. Defaults are filled on the new rows.
+    The rows go through the raw table ``{root}/raw``, which a second stream reads. A key loaded by an
+    earlier batch is never replaced; within a batch the record of the earliest arrival (then the
+    earliest record of that file) wins. Returns the second stream; with ``available_now`` the first
+    has ended by then.
     """
-    bronze_sink, paths_sink = f"{root}/bronze", f"{root}/paths"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        firsts = _new_first_arrivals(batch, paths_sink, batch_id).persist()
-        parsed = split_files(firsts).select(
-            *typed_cells(F.col("cells")), "arrived_at", "source_path", "record_number"
-        )
-        order = [F.col("arrived_at"), F.col("source_path"), F.col("record_number")]
-        first = first_per_key(parsed, LINE_KEY, order).select(*RAW_COLUMNS)
-        seen = earlier_batches(spark, bronze_sink, batch_id, LINE_KEY)
-        new = first if seen is None else _null_safe_anti(first, seen, LINE_KEY)
-        write_batch(fill_defaults(new), bronze_sink, batch_id)
-        write_batch(firsts.select("path", "arrived_at"), paths_sink, batch_id)
-        firsts.unpersist()
-
-    return _start(files, handle, checkpoint, available_now)
+    spark = files.sparkSession
+    ingesting = ingest_files(files, f"{root}/raw", f"{checkpoint}/raw", available_now)
+    if available_now:
+        ingesting.awaitTermination()
+    kinds = {field.name: field.dataType.simpleString() for field in RAW_SCHEMA} | {"source_path": "string", "arrived_at": "timestamp", "record_number": "int"}
+    raw = spark.readStream.schema(", ".join(f"`{name}` {kind}" for name, kind in kinds.items())).parquet(f"{root}/raw")
+    order = ("arrived_at", "source_path", "record_number")
+    return dedupe_lines(fill_defaults(raw), f"{root}/bronze", f"{checkpoint}/bronze", LINE_KEY, available_now, order)
 
 
 def read_sink(spark, sink: str) -> DataFrame:

@@ -35,5 +35,5 @@ def test_landed_files_stream_feeds_ingestion(spark, tmp_path):
     write(folder / "b.csv", HEADER + "\n2,,,,,,,,,,Bags,Tote,,,,,,,\n")
     sj.ingest_files(landed_files_stream(spark, str(folder)), root, checkpoint).awaitTermination()
     sj.ingest_files(landed_files_stream(spark, str(folder)), root, checkpoint).awaitTermination()
-    got = sorted((r.Order_ID, r.Product_Name) for r in sj.read_sink(spark, f"{root}/rows").collect())
+    got = sorted((r.Order_ID, r.Product_Name) for r in spark.read.parquet(root).collect())
     assert got == [("1", "Pen"), ("2", "Tote")]

@@ -70,6 +70,7 @@ def test_ingest_files_once_per_path(spark, tmp_path):
     header = "Order_ID,Order_Date,Ship_Date,Customer_ID,Customer_Name,Segment,City,State,Region,Category," \
              "Sub_Category,Product_Name,List_Price,Discount,Quantity,Sales,Profit,Payment_Mode,Returned_Status"
     rows = [
+        ("a.csv", T0, header + "\n1,,,,,,,,,,Paper,Pen,,,,,,,"),
         ("a.csv", T0, header + "\n1,,,,,,,,,,Paper,Pen,,,,,,,"),
         ("b.csv", T0 + dt.timedelta(hours=2), header + "\n2,,,,,,,,,,Bags,Tote,,,,,,,\n1,,,,,,,,,,Cups,Pen,,,,,,,"),
         ("a.csv", T0 + dt.timedelta(hours=3), header + "\n9,,,,,,,,,,Paper,Pen,,,,,,,"),
@@ -83,7 +84,7 @@ def test_ingest_files_once_per_path(spark, tmp_path):
     root = str(tmp_path / "raw")
     run_slices(spark, tmp_path, table, "arrived_at", [T0 + dt.timedelta(hours=1, minutes=30)],
                lambda s, ck: sj.ingest_files(s, root, ck))
-    got = sorted((r.Order_ID, r.source_path) for r in sj.read_sink(spark, f"{root}/rows").collect())
+    got = sorted((r.Order_ID, r.source_path) for r in spark.read.parquet(root).collect())
     assert got == [("1", "a.csv"), ("1", "b.csv"), ("2", "b.csv")]
     bronze_root = str(tmp_path / "load")
     run_slices(spark, tmp_path / "second", table, "arrived_at", [T0 + dt.timedelta(hours=1, minutes=30)],
