@@ -14,7 +14,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from basketry.functions.dates import parse_day, utc_date, with_parsed_date
-from basketry.operators import approx, baskets as bk, clean, enrich, entities, mining, recommend, runlog
+from basketry.operators import approx, baskets as bk, clean, enrich, entities, mining, patterns, recommend, runlog
 from basketry.plans import stages
 from basketry.schemas import GOLD_COLUMNS, LINE_KEY, RAW_COLUMNS
 from basketry.session import run_dir, shared_dir
@@ -222,6 +222,46 @@ def gold_rules_product_type(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sequential_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sequences of purchases over two or more days that at least a twentieth of all customers follow."""
+    dated = _bronze(spark, data_dir).withColumn("order_day", parse_day(F.col("Order_Date")))
+    return patterns.sequential_patterns(dated, "Customer_ID", "order_day", "Sub_Category")
+
+
+def profitable_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item sets that earn at least half a percent of all profit when bought together."""
+    return patterns.profitable_itemsets(_bronze(spark, data_dir), "Order_ID", "Sub_Category", "Profit")
+
+
+def _counted_rules(spark: SparkSession, data_dir: str, split_on: str | None = None) -> tuple[DataFrame, DataFrame]:
+    itemsets = mining.frequent_itemsets(bk.baskets(_bronze(spark, data_dir), split_on=split_on))
+    return itemsets, mining.association_rules(itemsets)
+
+
+def non_redundant_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rules over sub-category words that no other rule implies; the closed itemsets behind them are stored."""
+    itemsets, rules = _counted_rules(spark, data_dir, " ")
+    layers = _layers(spark, "non_redundant_rules")
+    closed = layers.write(patterns.closed_itemsets(itemsets).select("items", "freq"), "closed_itemsets")
+    return mining.format_rules(mining.rule_metrics(patterns.non_redundant_rules(rules, itemsets, closed)))
+
+
+def significant_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Gold rules whose sides meet more often than chance explains."""
+    kept = patterns.significant_rules(_counted_rules(spark, data_dir)[1])
+    sides = [F.array_join(side, ", ").alias(f"{side}s") for side in ("antecedent", "consequent")]
+    lift = mining.rule_metrics(kept).select("antecedent", "consequent", "lift")
+    return kept.join(lift, ["antecedent", "consequent"]).select(*sides, F.col("freq").alias("baskets_both"), "lift", "log10_p")
+
+
+def active_customers_by_period(spark: SparkSession, data_dir: str, days: int = 28) -> DataFrame:
+    """Estimated customers and orders of the 28 days up to each day, from stored daily summaries."""
+    dated = _raw(spark, data_dir).withColumn("order_day", parse_day(F.col("Order_Date")))
+    summaries = approx.daily_summaries(dated, "order_day", {"customers": "Customer_ID", "orders": "Order_ID"})
+    stored = _layers(spark, "active_customers_by_period").write(summaries, "daily_activity")
+    return approx.active_in_period(stored, "order_day", ["customers", "orders"], days)
+
+
 def rule_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule count and largest lift of the Gold rules."""
     return mining.rule_summary(mining.mine_rules(bk.baskets(_bronze(spark, data_dir))))
