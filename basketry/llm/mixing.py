@@ -7,7 +7,8 @@ seeded order then picks the documents of each length.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import zlib
+from itertools import accumulate, pairwise
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -60,16 +61,31 @@ def best_subset(lengths: list[int], counts: list[int], budget: int) -> list[int]
     return taken
 
 
-def fit(lengths: list[int], counts: list[int], budget: int) -> list[int]:
-    """How many documents of each length to take so that their words come to ``budget``.
+def equal_shares(counts: list[int], budget: int, total: int, seed: int) -> list[int]:
+    """The share ``budget / total`` of each count, rounded so that the shares of any stretch of counts add up.
 
-    An equal share of every length keeps the source's make-up. The rest is filled from the longest
-    down to a bounded remainder, which is fitted exactly. If one more document of the shortest length
-    left brings the sum closer, it goes over by that.
+    What is cut off one count is carried to the next; the seed decides what the first begins with.
+    """
+    carried = zlib.crc32(str(seed).encode()) % total
+    ends = [(so_far * budget + carried) // total for so_far in accumulate(counts, initial=0)]
+    return [end - start for start, end in pairwise(ends)]
+
+
+def fit(lengths: list[int], counts: list[int], budget: int, seed: int = 0) -> list[int]:
+    """How many documents of each length, ascending, to take so that their words come to ``budget``.
+
+    An equal share of every length keeps the source's make-up. If that is too much, one of the shortest
+    that make up for it goes. The rest is filled from the longest down to a bounded remainder, which is
+    fitted exactly. If one more document of the shortest length left brings the sum closer, it goes over by that.
     """
     total = sum(size * n for size, n in zip(lengths, counts, strict=True))
-    taken = [n * budget // total for n in counts]
+    taken = equal_shares(counts, budget, total, seed)
     left = budget - sum(size * n for size, n in zip(lengths, taken, strict=True))
+    while left < 0:
+        some = [i for i, n in enumerate(taken) if n]
+        i = next((i for i in some if lengths[i] >= -left), some[-1])
+        taken[i] -= 1
+        left += lengths[i]
     order = sorted(range(len(lengths)), key=lambda i: -lengths[i])
     for i in order:
         if left <= EXACT_BUDGET:
@@ -117,7 +133,7 @@ def mix(docs: DataFrame, seed: int = 0, weights: tuple[float, ...] = WEIGHTS, mo
         groups = groups.sort_values("size")
         size, goal = int(groups.source_size.iloc[0]), round(groups.target.iloc[0])
         passes, budget = divmod(goal, size)
-        picked = fit(groups["size"].tolist(), groups.n.tolist(), budget) if budget else 0
+        picked = fit(groups["size"].tolist(), groups.n.tolist(), budget, seed) if budget else 0
         return groups.assign(passes=passes, picked=picked)[["origin", "size", "passes", "picked"]]
 
     lengths = sized.where("size > 0").groupBy("origin", "size").agg(F.count(F.lit(1)).alias("n")).join(F.broadcast(goals_df), "origin")

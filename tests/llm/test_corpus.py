@@ -171,6 +171,21 @@ def test_long_texts_have_the_librarys_ids(vocabulary, monkeypatch):
     assert [list(packing.token_ids(t, vocabulary)) for t in texts[2:]] == library_ids(vocabulary, texts[2:])
 
 
+@pytest.mark.parametrize("share", [0.03, 0.1, 0.5, 0.97])
+def test_mix_takes_its_share_of_every_range_of_lengths(share):
+    made = random.Random(2)
+    sizes = sorted([int(made.lognormvariate(5, 1)) + 1 for _ in range(20_000)] + [made.randint(2000, 90_000) for _ in range(100)])
+    counts = Counter(sizes)
+    budget = int(share * sum(sizes))
+    taken = mixing.fit(list(counts), list(counts.values()), budget, 3)
+    assert abs(sum(map(int.__mul__, counts, taken)) - budget) <= 1 and all(0 <= t <= n for t, n in zip(taken, counts.values()))
+    chosen = sorted(size for size, n in zip(counts, taken) for _ in range(n))
+    for start in range(0, len(sizes) - 400, 400):
+        low, high = sizes[start], sizes[start + 400]
+        there, ours = (sum(low <= size < high for size in x) for x in (sizes, chosen))
+        assert ours == pytest.approx(share * there, abs=12)
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(i, " ".join("w" * (1 + i * 7 % 40)), "abc"[min(2, i % 9)]) for i in range(600)] + [(600, None, None), (601, "", "a")]
     found = mixing.mix(spark.createDataFrame(rows, "doc_id bigint, text string, source string"), seed=3)
