@@ -1,21 +1,29 @@
 """Document fingerprints by consistent weighted sampling.
 
-A text is a bag of word pairs, weighted by how often they occur. The occurrences of a pair are
-numbered, and each has a rank of its own in each of ``DRAWS`` draws; the least rank in a text is the
-draw's sample. Texts share as many numbered occurrences of a pair as the lesser of its weights, so two
-texts agree in a draw with a probability equal to the generalised Jaccard similarity (sum of least
-weights over sum of greatest) of their pairs.
+A text is a bag of word pairs, weighted by how often they occur. In each of ``DRAWS`` draws every distinct
+pair gets a rank from gamma variates that depend on the pair and the draw, and on its weight; the pair of
+least rank is the draw's sample. Two texts agree in a draw with a probability equal to the generalised
+Jaccard similarity (sum of least weights over sum of greatest) of their pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator
+from random import Random
 
+import numpy as np
+import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketry.llm.batches import with_columns
+
 DRAWS = 128
-_SPACE = r"[\x20\x09-\x0D]+"
+TABLE = 1 << 16
+TERMS_AT_ONCE = 2048
+KNOWN_WORDS = 500_000
+_MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93], np.uint64)  # odd, their bits well spread
 
 
 def next_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -48,49 +56,76 @@ def edited(text: Column, after: Column) -> Column:
     return F.concat(F.substring(text, F.lit(1), F.length(text) - half), F.substring(after, F.lit(1), half))
 
 
-def _once(value: Column, then: Callable[[Column], Column]) -> Column:
-    """``then(value)`` with the value computed once, however often ``then`` names it."""
-    return F.transform(F.array(value), then)[0]
-
-
-def weighted_pairs(text: Column) -> Column:
-    """The distinct pairs of neighbouring words of a text: an array of ``term`` (a hash) and ``weight``.
+class Sampler:
+    """Draws samples of weighted terms that agree for equal terms and, in proportion, for unequal weights.
 
-    The last word pairs with nothing. Sorted hashes bring equal pairs together, so that a pair's
-    weight is the distance to the first of the next.
+    A term's two gamma variates and uniform variate for a draw come from a table, at a place that its hash
+    gives. The rank of a term falls with its weight in steps, so that texts in which its weights differ little
+    mostly share the step, and with it the sample.
     """
 
-    def hashes(words: Column) -> Column:
-        return F.sort_array(F.transform(words, lambda word, i: F.xxhash64(word, F.get(words, i + 1))))
-
-    def runs(terms: Column) -> Column:
-        return F.filter(F.transform(terms, lambda term, i: F.when(
-            (i == 0) | (F.get(terms, i - 1) != term), F.struct(term.alias("term"), i.alias("start")))), lambda x: x.isNotNull())
-
-    def weighted(firsts: Column, size: Column) -> Column:
-        return F.transform(firsts, lambda x, i: F.struct(
-            x["term"].alias("term"), (F.coalesce(F.get(firsts, i + 1)["start"], size) - x["start"]).alias("weight")))
-
-    words = F.array_remove(F.split(F.lower(text), _SPACE), "")
-    return _once(words, lambda w: _once(hashes(w), lambda terms: _once(runs(terms), lambda firsts: weighted(firsts, F.size(terms)))))
-
+    def __init__(self, draws: int):
+        source = Random(draws)
+        uniform = np.array([1.0 - source.random() for _ in range(5 * TABLE)]).reshape(5, TABLE)
+        self.width, self.shift = -np.log(uniform[0] * uniform[1]), uniform[4]
+        self.base = np.log(-np.log(uniform[2] * uniform[3]))
+        self.single = self.base - self.width * (1 - self.shift)  # the rank at weight 1
+        self.factors = np.array([source.getrandbits(64) | 1 for _ in range(draws)], np.uint64)
+        self.hashes: dict[bytes, int] = {}
+
+    def weighted_pairs(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of the distinct pairs of neighbouring words, case aside, and how often each occurs.
+
+        The last word pairs with nothing.
+        """
+        words = text.lower().encode().split()
+        if len(self.hashes) > KNOWN_WORDS:
+            self.hashes.clear()
+        for word in words:
+            if word not in self.hashes:
+                self.hashes[word] = xxhash.xxh3_64_intdigest(word)
+        hashes = np.fromiter(map(self.hashes.__getitem__, words), np.uint64, len(words))
+        after = np.append(hashes[1:], np.uint64(0)) if len(words) else hashes
+        pairs = (hashes ^ (hashes >> np.uint64(29))) * _MIXERS[0] + after * _MIXERS[1]
+        return np.unique((pairs ^ (pairs >> np.uint64(32))) * _MIXERS[2], return_counts=True)
+
+    def signature(self, text: str) -> np.ndarray:
+        """One sample for each draw: the term and step of least rank, as a number of 16 bits; none without words."""
+        terms, weights = self.weighted_pairs(text)
+        least, samples = np.full(len(self.factors), np.inf), np.zeros(len(self.factors), np.uint16)
+        for start in range(0, len(terms), TERMS_AT_ONCE):
+            mixed = terms[start : start + TERMS_AT_ONCE, None] * self.factors
+            places = (mixed >> np.uint64(48)).astype(np.intp)
+            ranks, labels = self.single[places], (mixed >> np.uint64(32)).astype(np.uint16)
+            often = np.flatnonzero(weights[start : start + TERMS_AT_ONCE] > 1)
+            if len(often):
+                width, shift = self.width[places[often]], self.shift[places[often]]
+                step = np.floor(np.log(weights[start + often])[:, None] / width + shift)
+                ranks[often] = self.base[places[often]] - width * (step - shift + 1)
+                labels[often] += (step.astype(np.int64) * 40503).astype(np.uint16)
+            best = ranks.argmin(axis=0)
+            found = ranks[best, np.arange(len(best))]
+            samples = np.where(found < least, labels[best, np.arange(len(best))], samples)
+            least = np.minimum(found, least)
+        return samples if len(terms) else samples[:0]
+
+
+def signatures(texts: DataFrame, keys: list[str], sides: dict[str, str], draws: int = DRAWS) -> DataFrame:
+    """``keys`` and, for each text column in ``sides``, its signature: an array of one sample for each draw.
+
+    A text without words has an empty signature, and null has none.
+    """
 
-def signatures(texts: DataFrame, keys: list[str], sides: dict[str, Column], draws: int = DRAWS) -> DataFrame:
-    """``keys`` and, for each text in ``sides``, its signature: an array of one sample for each draw, empty without words.
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sampler = Sampler(draws)
+        for batch in batches:
+            found = {name: pa.array([None if text is None else sampler.signature(text).tolist() for text in batch.column(column).to_pylist()],
+                                    pa.list_(pa.int32())) for name, column in sides.items()}
+            yield with_columns(batch, keys, **found)
 
-    Rows with equal keys count as one. If ``texts`` is dealt out by one of ``keys``, nothing is shuffled.
-    """
-    each = F.explode(F.array(*(F.struct(F.lit(i).alias("side"), text.alias("text")) for i, text in enumerate(sides.values()))))
-    found = texts.select(*keys, each.alias("s")).select(*keys, "s.side", F.explode_outer(weighted_pairs(F.col("s.text"))).alias("p"))
-    found = found.select(*keys, "side", "p.term", F.explode(F.sequence(F.lit(1), F.coalesce("p.weight", F.lit(1)))).alias("number"))
-    found = found.select(*keys, "side", F.col("term").isNotNull().alias("filled"), F.xxhash64("term", "number").alias("one"))
-    # Hashes of different occurrences differ in more than the few bits that tell the draws apart.
-    ranks = [F.min(F.xxhash64(F.col("one").bitwiseXOR(F.lit(i).cast("bigint")))).alias(f"least{i}") for i in range(draws)]
-    least = found.groupBy(*keys, "side").agg(F.max("filled").alias("filled"), *ranks)
-    samples = F.array(*(F.col(f"least{i}").bitwiseAND(F.lit(0xFFFF)).cast("int") for i in range(draws)))
-    signed = least.select(*keys, "side", F.when(F.col("filled"), samples).otherwise(F.array().cast("array<int>")).alias("signature"))
-    return signed.groupBy(*keys).agg(*(F.first(F.when(F.col("side") == i, F.col("signature")), ignorenulls=True).alias(name)
-                                       for i, name in enumerate(sides)))
+    source = texts.select(*keys, *sides.values())
+    kinds = [f"`{key}` {source.schema[key].dataType.simpleString()}" for key in keys]
+    return source.mapInArrow(sign, ", ".join([*kinds, *(f"`{name}` array<int>" for name in sides)]))
 
 
 def written(signature: Column, draws: int = DRAWS) -> Column:
@@ -110,15 +145,13 @@ def fingerprint_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     Returns ``id_col``, ``n_chars``, ``edited_sha256``, ``fingerprint``, ``edited_fingerprint``,
     ``near_edited`` and ``near_next`` (likeness to the next lower id's text). Null texts are empty;
-    empty texts have an empty signature. Rows that repeat an id are told apart by their text; rows
-    equal in both come back once.
+    empty texts have an empty signature. Each row comes back once, also if rows repeat an id or are equal.
     """
-    changed = edited(F.col("text"), F.col("after"))
+    changed = F.when(~F.col("guest"), edited(F.col("text"), F.col("after")))
     texts = next_texts(docs, id_col, text_col).select(
         "part", "guest", "id", "text", F.length("text").cast("long").alias("n_chars"), changed.alias("edited"))
     texts = texts.withColumn("edited_sha256", F.sha2("edited", 256))
-    keys = ["part", "guest", "id", "n_chars", "edited_sha256"]
-    both = signatures(texts, keys, {"own": F.col("text"), "other": F.when(~F.col("guest"), F.col("edited"))}, draws)
+    both = signatures(texts, ["part", "guest", "id", "n_chars", "edited_sha256"], {"own": "text", "other": "edited"}, draws)
     down = Window.partitionBy("part").orderBy("guest", F.desc("id"))
     both = both.withColumn("next", F.lead("own").over(down)).where(~F.col("guest"))
     return both.select(

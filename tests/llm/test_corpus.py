@@ -11,6 +11,7 @@ import struct
 import time
 import zlib
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -238,10 +239,22 @@ def test_fingerprints_estimate_generalised_jaccard(docs):
     assert found[5].fingerprint == found[6].fingerprint and found[6].near_next == 1 and found[9].near_next < 0.1
 
 
+def test_samples_agree_as_often_as_bags_are_alike():
+    """Over many draws the share of equal samples comes close to the generalised Jaccard similarity."""
+    sampler, made = fingerprints.Sampler(1500), random.Random(4)
+    for most in (1, 3, 40, 3000):
+        words = [f"w{i}" for i in range(60)]
+        texts = [[w for w in words for _ in range(made.randint(0, most))] for _ in range(2)]
+        bags = [Counter(pairwise([*t, ""])) for t in texts]
+        alike = sum((bags[0] & bags[1]).values()) / sum((bags[0] | bags[1]).values())
+        one, other = (sampler.signature(" ".join(t)) for t in texts)
+        assert (one == other).mean() == pytest.approx(alike, abs=0.05)
+
+
 def test_fingerprints_weigh_frequent_pairs(spark):
     often = " ".join(["one two three four five"] * 1000)
     row = spark.createDataFrame([(1, f"{often} {prose(50)}", f"{often} {prose(50)}", "")], "id int, a string, b string, none string")
-    found = fingerprints.signatures(row, ["id"], {name: F.col(name) for name in ("a", "b", "none")})
+    found = fingerprints.signatures(row, ["id"], {name: name for name in ("a", "b", "none")})
     near = found.select(fingerprints.likeness(F.col("a"), F.col("b")), fingerprints.likeness(F.col("a"), F.col("none"))).first()
     assert near[0] > 0.9 and near[1] == 0
 
