@@ -15,6 +15,7 @@ TEMPLATES = (
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
     ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License version 2"),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
     ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
@@ -67,4 +68,6 @@ def scan_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMP
     scored = shared.groupBy(id_col, "paragraph", "piece", "template", "license", "size", "template_size").agg(F.count(F.lit(1)).alias("shared"))
     dice = 2 * F.col("shared") / (F.col("size") + F.col("template_size"))
     hits = scored.withColumn("dice", dice).where(F.col("dice") >= least)
+    # Notices of different versions are much alike: only the best match of a piece counts.
+    hits = hits.groupBy(id_col, "paragraph", "piece").agg(F.max(F.struct("dice", "license")).alias("best")).select(id_col, "paragraph", "best.*")
     return hits.groupBy(id_col, "license").agg(F.max("dice").alias("dice"), F.count_distinct("paragraph").alias("notices"))

@@ -346,3 +346,10 @@ def test_empty_tables(docs, vocabulary):
                   packing.pack_documents(none, vocabulary), sharding.assign_shards(none), fingerprints.fingerprint_edits(none),
                   secret_scan.secret_report(none), license_scan.scan_licenses(none)):
         assert found.count() == 0
+
+
+def test_versions_of_a_licence_are_told_apart(spark):
+    notice = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as "
+              "published by the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    docs = spark.createDataFrame([(version, notice.format(version)) for version in (2, 3)], "doc_id int, text string")
+    assert {(r.doc_id, r.license) for r in license_scan.scan_licenses(docs).collect()} == {(2, "GPL-2.0"), (3, "GPL-3.0")}
