@@ -1,13 +1,14 @@
-"""Toxicity by compression distance: which of two zstandard dictionaries shortens a text's windows more.
+"""Toxicity by compression distance: which of two trained zstandard dictionaries shortens a text's windows more.
 
-Both dictionaries hold the common words of ordinary text; the toxic one also holds fragments typical
-of toxic text. A window that the toxic dictionary makes shorter, by a calibrated number of bytes, and
-that holds one of its fragments counts as toxic.
+One dictionary is trained on ordinary texts, the other on what toxic texts repeat and ordinary ones hardly
+hold. Each window is compressed with the first alone and with both; the bytes saved are compared with
+thresholds that are calibrated on labelled texts left out of the training.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+import random
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -21,52 +22,80 @@ from pyspark.sql import functions as F
 from basketry.llm.batches import text_blocks, texts_of, with_columns
 
 SAMPLE_TEXTS = 2000
-SAMPLE_CHARS = 8000
-WINDOW_BYTES, STEP_BYTES = 64, 52
-PREFIX_BYTES = range(5, 13)
-LEAST_SHARE, LEAST_RATIO = 0.03, 30
-ORDINARY_BYTES = 2048
+WINDOW_BYTES, STEP_BYTES = 64, 48
+GRAM_BYTES = 6
+LEAST_TEXTS, LEAST_RATIO = 0.03, 20
+ORDINARY_BYTES, TOXIC_BYTES = 16384, 2048
+ALARM_WEIGHT = 3  # clean texts are far more than toxic ones
+CALIBRATION = 4
+GAINS = (1, 2, 3, 4)
+SHARES = (0.002, 0.005, 0.01, 0.02, 0.03, 0.05, 0.07, 0.1, 0.15, 0.2)
 _MARKS = bytes(range(33, 48)) + b":;<=>?@[]^_{|}~"
+_WORD_END = re.compile(rb"(?<=[^ ]{%d})[^ ]+" % GRAM_BYTES)
+_OTHER_HALF = bytes(byte ^ 128 for byte in range(256))
 
 
 def plain(text: str) -> bytes:
-    """The text in lower case, without punctuation, its words between single blanks."""
-    return b" " + b" ".join(text.lower().encode().translate(None, _MARKS).split()) + b" "
+    """The text in lower case, without punctuation, its words between single blanks.
 
-
-def fragments(text: bytes) -> set[bytes]:
-    """Beginnings of the text's longer words, with the blank before them and, if whole, behind them."""
-    words = (b" " + word + b" " for word in set(text.split()) if len(word) > 3)
-    return {word[:size] for word in words for size in PREFIX_BYTES if size <= len(word)}
-
-
-def typical(toxic: list[bytes], ordinary: list[bytes]) -> list[bytes]:
-    """Fragments found in many toxic texts and hardly any ordinary one, each as long as it stays common."""
-    ours, theirs = Counter(), Counter()
-    for text in toxic:
-        ours.update(fragments(text))
-    least = max(2, LEAST_SHARE * len(toxic))
-    common = {part for part, n in ours.items() if n >= least}
+    What follows a word's sixth byte is written with other byte values, so that the beginning of one
+    word never matches the middle of another.
+    """
+    words = b" " + b" ".join(text.lower().encode().translate(None, _MARKS).split()) + b" "
+    return _WORD_END.sub(lambda end: end[0].translate(_OTHER_HALF), words)
+
+
+def _grams(text: bytes) -> np.ndarray:
+    """The text's strings of six bytes as numbers, by their start."""
+    data = np.frombuffer(text, np.uint8).astype(np.int64)
+    count = max(0, len(data) - GRAM_BYTES + 1)
+    return sum((data[i : i + count] << 8 * i for i in range(GRAM_BYTES)), np.zeros(count, np.int64))
+
+
+def telling_parts(toxic: list[bytes], ordinary: list[bytes]) -> list[bytes]:
+    """The words and beginnings of words left of each toxic text without what ordinary texts hold nearly as often."""
+    found = [_grams(text) for text in toxic]
+    grams, times = np.unique(np.concatenate([np.zeros(0, np.int64), *found]), return_counts=True)
+    texts = np.zeros(len(grams), np.int64)
+    for held in found:
+        texts[np.searchsorted(grams, np.unique(held))] += 1
+    common = texts >= max(2, LEAST_TEXTS * len(toxic))
+    grams, times = grams[common], times[common]
+    if not len(grams):
+        return []
+    usual = np.zeros(len(grams), np.int64)
     for text in ordinary:
-        theirs.update(fragments(text) & common)
-    ratio = (len(toxic) + 1) / (len(ordinary) + 1) * LEAST_RATIO
-    marked = sorted((p for p in common if ours[p] + 0.5 > ratio * (theirs[p] + 0.5)), key=lambda p: (len(p), p))
-    chosen: dict[bytes, bytes] = {}
-    for part in marked:
-        stem = next((stem for stem in chosen if part.startswith(stem)), part)
-        if ours[part] >= 0.8 * ours[stem]:
-            chosen[stem] = part
-    return list(chosen.values())
+        held = _grams(text)
+        place = np.minimum(np.searchsorted(grams, held), len(grams) - 1)
+        usual += np.bincount(place[grams[place] == held], minlength=len(grams))
+    sizes = sum(map(len, toxic)) / max(1, sum(map(len, ordinary)))
+    telling = grams[times > LEAST_RATIO * sizes * (usual + 0.5)]
+    parts = []
+    for text, held in zip(toxic, found):
+        covered = np.zeros(len(text), bool)
+        for start in np.flatnonzero(np.isin(held, telling)):
+            covered[start : start + GRAM_BYTES] = True
+        left = np.where(covered, np.frombuffer(text, np.uint8), 10).astype(np.uint8).tobytes()
+        parts += sorted(set(re.findall(rb" [^ \n]{3,} ?", left)))
+    return parts
+
+
+def dictionary(samples: list[bytes], size: int, segment: int) -> bytes:
+    """A dictionary that zstandard trains on the samples; of too few samples, their last bytes."""
+    try:
+        return zstandard.train_dictionary(size, samples, k=segment, d=8).as_bytes()
+    except zstandard.ZstdError:
+        return b"".join(samples)[-size:]
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The contents of both dictionaries and the thresholds for windows and texts."""
+    """Both dictionaries and the thresholds for windows and texts."""
 
-    toxic: tuple[bytes, ...]
+    toxic: bytes
     ordinary: bytes
     least_gain: int = 1
-    least_share: float = 0.0
+    least_share: float = 1.0
 
     def __getstate__(self) -> dict:
         return {k: v for k, v in self.__dict__.items() if k != "compressors"}
@@ -74,76 +103,67 @@ class ToxicityModel:
     @cached_property
     def compressors(self) -> tuple[zstandard.ZstdCompressor, zstandard.ZstdCompressor]:
         settings = zstandard.ZstdCompressionParameters(
-            window_log=13, hash_log=14, chain_log=14, search_log=6, min_match=4, target_length=32,
-            strategy=zstandard.STRATEGY_GREEDY, write_content_size=False, write_dict_id=False, write_checksum=False)
+            window_log=17, hash_log=17, chain_log=17, search_log=6, min_match=6, target_length=32,
+            strategy=zstandard.STRATEGY_BTLAZY2, write_content_size=False, write_dict_id=False, write_checksum=False)
         made = []
-        for content in (self.ordinary, b"".join(self.toxic) + self.ordinary):
+        for content in (self.ordinary, self.toxic + self.ordinary):
             trained = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
             trained.precompute_compress(compression_params=settings)
             made.append(zstandard.ZstdCompressor(dict_data=trained, compression_params=settings))
         return tuple(made)
 
-    def gains(self, text: bytes) -> list[int]:
-        """For each window, the bytes that the toxic dictionary saves; 0 without a fragment of it."""
+    def gains(self, text: bytes) -> np.ndarray:
+        """The bytes that the toxic dictionary saves in each window."""
         ordinary, toxic = self.compressors
-        saved = []
-        for start in range(0, max(1, len(text) - (WINDOW_BYTES - STEP_BYTES)), STEP_BYTES):
-            window = text[start : start + WINDOW_BYTES]
-            gain = len(ordinary.compress(window)) - len(toxic.compress(window))
-            saved.append(gain if gain > 0 and any(part in window for part in self.toxic) else 0)
-        return saved
+        starts = range(0, max(1, len(text) - (WINDOW_BYTES - STEP_BYTES)), STEP_BYTES)
+        windows = (text[start : start + WINDOW_BYTES] for start in starts)
+        return np.array([len(ordinary.compress(window)) - len(toxic.compress(window)) for window in windows])
 
     def score(self, text: str) -> float:
         """0 to 1; one half where the share of toxic windows reaches the threshold."""
         if not self.toxic:
             return 0.0
-        gains = self.gains(plain(text))
-        share = sum(gain >= self.least_gain for gain in gains) / len(gains)
-        return share / (share + self.least_share) if share else 0.0
+        share = float((self.gains(plain(text)) >= self.least_gain).mean())
+        return share / (share + self.least_share)
 
 
 def train(toxic: list[str], ordinary: list[str]) -> ToxicityModel:
-    """Fill both dictionaries from labelled texts and set the thresholds that label these best."""
+    """Train both dictionaries on three of four texts and set the thresholds that label the others best."""
     ours, theirs = [plain(t) for t in toxic], [plain(t) for t in ordinary]
-    words = Counter(word for text in theirs for word in text.split())
-    content, size = [], 0
-    for word, _ in sorted(words.items(), key=lambda item: (-item[1], item[0])):
-        size += len(word) + 1
-        if size > ORDINARY_BYTES:
-            break
-        content.append(word)
-    model = ToxicityModel(tuple(typical(ours, theirs)), b" " + b" ".join(reversed(content)) + b" ")
-    if not model.toxic:
-        return model
-    gains = [(np.array(model.gains(text)), label) for label, texts in ((1, ours), (0, theirs)) for text in texts[:SAMPLE_TEXTS // 4]]
-    weight = {1: 1 / max(1, len(ours)), 0: 1 / max(1, len(theirs))}
+    learned = [[t for i, t in enumerate(texts) if i % CALIBRATION] for texts in (ours, theirs)]
+    parts = telling_parts(*learned)
+    if not parts:
+        return ToxicityModel(b"", b"")
+    random.Random(0).shuffle(parts)  # so that no sample repeats one text's words
+    samples = [b"".join(parts[i : i + 8]) for i in range(0, len(parts), 8)]
+    chunks = [text[i : i + 2048] for text in learned[1] for i in range(0, len(text), 2048)]
+    model = ToxicityModel(dictionary(samples, TOXIC_BYTES, 16), dictionary(chunks, ORDINARY_BYTES, 64) or b" " * 8)
+    gains = [[model.gains(text) for text in texts[::CALIBRATION]] for texts in (ours, theirs)]
     options = []
-    for least_gain in (1, 2, 3):
-        shares = np.array([(gain >= least_gain).mean() for gain, _ in gains])
-        labels = np.array([label for _, label in gains])
-        for least_share in (0.001, 0.002, 0.005, 0.01, 0.02, 0.05, 0.1):
-            wrong = (shares >= least_share) != labels
-            options.append((sum(weight[label] for label in labels[wrong]), -least_share, least_gain))
-    _, least_share, least_gain = min(options)
-    return ToxicityModel(model.toxic, model.ordinary, least_gain, -least_share)
+    for least_gain in GAINS:
+        hits, alarms = (np.array([(gain >= least_gain).mean() for gain in group]) for group in gains)
+        for share in SHARES:
+            wrong = (hits < share).mean() + (ALARM_WEIGHT * (alarms >= share).mean() if len(alarms) else 0.0)
+            options.append((wrong, -share, least_gain))
+    _, share, least_gain = min(options)
+    return ToxicityModel(model.toxic, model.ordinary, least_gain, -share)
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_TEXTS, id_col: str = "doc_id",
                  text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
-    """Train on at most ``sample_texts`` distinct labelled texts of each class, chosen by their hash.
+    """Train on at most ``sample_texts`` distinct labelled texts of each class, whole, chosen by their hash.
 
-    Of each at most ``SAMPLE_CHARS`` characters are used. Without toxic texts every score is 0.
+    Without toxic texts every score is 0.
     """
-    start = F.substring(text_col, 1, SAMPLE_CHARS)
     # Only hashes are joined and sorted; the texts of the chosen ids come from a second look at the table.
-    hashed = docs.where(F.col(text_col) != "").select(id_col, F.xxhash64(start).alias("place"))
+    hashed = docs.where(F.col(text_col) != "").select(id_col, F.xxhash64(text_col).alias("place"))
     hashed = hashed.join(labels.select(id_col, F.col(label_col).alias("label")), id_col)
     places = hashed.groupBy("label", "place").agg(F.min(id_col).alias(id_col))
     chosen = [row for label in (1, 0) for row in places.where(F.col("label") == label).orderBy("place").limit(sample_texts).collect()]
     if not chosen:
         return train([], [])
     table = docs.sparkSession.createDataFrame(chosen, places.schema)
-    found = docs.select(id_col, start.alias("text")).join(F.broadcast(table), id_col).where("text <> ''").collect()
+    found = docs.select(id_col, F.col(text_col).alias("text")).join(F.broadcast(table), id_col).where("text <> ''").collect()
     texts = {label: list(dict.fromkeys(row.text for row in sorted(found, key=lambda row: (row.place, row.text)) if row.label == label))
              for label in (1, 0)}
     return train(texts[1], texts[0])

@@ -333,6 +333,28 @@ def test_toxicity_on_held_out_texts():
     assert model.score("") == 0 and toxicity.train([], ["a"]).score("b") == 0
 
 
+def test_telling_parts_are_what_only_toxic_texts_repeat():
+    # Made up for the test: a harmless word stands for an insult.
+    common = prose(400)
+    texts = [toxicity.plain(f"{common} grumblewort {prose(5)}") for _ in range(40)]
+    parts = toxicity.telling_parts(texts, [toxicity.plain(f"{common} {prose(300)}") for _ in range(40)])
+    assert parts.count(toxicity.plain("grumblewort")) == 40
+    assert toxicity.telling_parts(texts, texts) == toxicity.telling_parts([], texts) == []
+
+
+def test_toxicity_learns_from_whole_texts_and_takes_empty_tables(spark):
+    # Made up for the test: the telling words stand behind 9000 characters.
+    rows = [(i, " ".join([LONG[i * 7 : i * 7 + 9000], *["sockmuncher fiddlebrain"] * (60 if i % 3 == 0 else 0)])) for i in range(90)]
+    docs = spark.createDataFrame([*rows, (90, None), (91, "")], "doc_id bigint, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 3 == 0).cast("int").alias("toxic"))
+    model = toxicity.fit_toxicity(docs, labels)
+    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, model).collect()}
+    assert all((scores[i] >= 0.5) == (i % 3 == 0) for i in range(90)) and scores[90] == scores[91] == 0
+    empty = toxicity.fit_toxicity(docs.limit(0), labels)
+    assert toxicity.score_toxicity(docs.limit(0), empty).count() == 0
+    assert {r.score for r in toxicity.score_toxicity(docs, empty).collect()} == {0.0}
+
+
 def test_ranks_are_gapless_for_a_hot_key(spark):
     rows = spark.range(3000).select("id", F.when(F.col("id") % 3 > 0, 0).otherwise(F.col("id") % 5).alias("k"))
     found = ranks.add_ranks(rows, "k", F.xxhash64("id"), ["id"], "n", 16).collect()
