@@ -317,6 +317,46 @@ def test_licenses(spark):
     assert {r.doc_id for r in found} == {1, 2, 6} and all(r.notices == 1 for r in found)
 
 
+def best_dice(text: str) -> float:
+    """The greatest coefficient of any template with any stretch of the text that is as long."""
+
+    def pairs(of: str) -> list[tuple[str, str]]:
+        return list(pairwise(re.findall(r"[^\W_]+", of.lower())))
+
+    best, held = 0.0, pairs(text)
+    for _, wording in license_scan.TEMPLATES:
+        length, own = len(pairs(wording)), set(pairs(wording))
+        for start in range(len(held)):
+            window = held[start : start + length]
+            shared, others = len(own & set(window)), sum(pair not in own for pair in window)
+            best = max(best, 2 * shared / (shared + others + len(own)))
+    return best
+
+
+def test_license_coefficients_equal_plain_ones(spark):
+    texts = [None, "", "MIT", "released under the MIT", "Copyright 2020 Foo. Released under the MIT License.", "of the of the " * 50]
+    for _, wording in license_scan.TEMPLATES:
+        for changes in (0, 1, 3):
+            words = wording.split()
+            for at in RANDOM.sample(range(len(words)), min(changes, len(words) // 4)):
+                words[at] = RANDOM.choice(["", "changed", f"{words[at]} added"])
+            texts.append(f"{prose(12)} {' '.join(words)} {prose(RANDOM.choice([0, 9]))}")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").withColumn("license", F.lit("clashes"))
+    found: dict[int, float] = {}
+    for row in license_scan.scan_licenses(docs.union(docs)).collect():
+        assert row.notices == 1
+        found[row.doc_id] = max(found.get(row.doc_id, 0), row.dice)
+    plain = {i: best_dice(text or "") for i, text in enumerate(texts)}
+    assert found == pytest.approx({i: dice for i, dice in plain.items() if dice >= license_scan.LEAST_DICE})
+
+
+def test_neighbouring_notices_all_count(spark):
+    lines = ["Released under the MIT License.", "Licensed under CC BY 4.0.", "Licensed under CC BY-SA 4.0."]
+    docs = spark.createDataFrame([(1, "\n".join(lines)), (2, f"{prose(9)}. ".join([lines[0]] * 5))], "doc_id bigint, text string")
+    found = {(r.doc_id, r.license, r.notices) for r in license_scan.scan_licenses(docs).collect()}
+    assert found == {(1, "MIT", 1), (1, "CC-BY-4.0", 1), (1, "CC-BY-SA-4.0", 1), (2, "MIT", 5)}
+
+
 def test_toxicity_on_held_out_texts():
     # Made up for the test: harmless words stand for insults.
     insults = ["grumblewort", "sockmuncher", "fiddlebrain"]
