@@ -1,10 +1,9 @@
 """Structured Streaming jobs over arriving sales lines, landed files and notifications.
 
 What a job must remember between micro-batches lies in Spark's state store, so that a batch costs in
-proportion to what it holds:
+proportion to what it holds. Only ``dedupe_lines`` has no state: its sink holds every key that was emitted.
 
-* **Native state**: distinct (item, order) pairs and counts (``item_order_counts``), and the earliest
-  row of each key with the times of the batches that touched it (``dedupe_lines``).
+* **Native state**: distinct (item, order) pairs and counts (``item_order_counts``).
 * **Custom keyed state** (``FirstLanding``): one mark for each path whose first landing was taken.
 
 Sinks are exactly-once: Spark's file sink, or ``foreachBatch`` with a ``batch_id=N`` folder for each
@@ -18,13 +17,14 @@ input present at start is processed.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 from pyspark.sql.streaming.stateful_processor import TimerValues
 
-from basketry.operators.clean import fill_defaults
+from basketry.operators.clean import dedupe, fill_defaults
 from basketry.schemas import LINE_KEY, RAW_SCHEMA
 from basketry.sources.landing import audit_files, parse_notifications
 from basketry.sources.text_csv import split_files, typed_cells
@@ -47,24 +47,20 @@ def dedupe_lines(lines: DataFrame, sink: str, checkpoint: str, keys: Sequence[st
                  available_now: bool = True, order: Sequence[str] = ("ingested_at",)) -> StreamingQuery:
     """Emit each key of a line stream once: its row with the smallest ``order`` in the first batch that has it.
 
-    A streaming aggregation keeps, per key, the earliest row seen and the first and last time of the
-    micro-batches that touched it (``current_timestamp()`` is the batch time recorded in the checkpoint,
-    so a re-run batch sees the same value). In update mode every batch outputs the keys it touched; only
-    those that no other batch touched before are appended, to the batch's own folder. This also holds
-    if a restarted job's clock is behind. Use the RocksDB state store provider when keys outgrow
-    executor memory.
+    The sink itself tells which keys were emitted: a batch appends its keys that no earlier batch's folder
+    holds. So no rows have to be kept in memory, and a batch that is re-run after a failure compares with the same
+    folders as before. A batch reads the key columns of all earlier output.
     """
-    row = F.struct(*[F.col(c) for c in lines.columns])
-    stamped = lines.select("*", F.current_timestamp().alias("_batch_time"))
-    state = stamped.groupBy(*keys).agg(
-        F.min_by(row, F.struct(*order)).alias("_row"),
-        F.min("_batch_time").alias("_first_batch"),
-        F.max("_batch_time").alias("_last_batch"),
-    )
-    now = F.current_timestamp()
-    fresh = state.where((F.col("_first_batch") == now) & (F.col("_last_batch") == now)).select("_row.*")
-    writer = fresh.writeStream.outputMode("update").foreachBatch(lambda batch, batch_id: write_batch(batch, sink, batch_id))
-    return _begin(writer, checkpoint, available_now)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        fresh = dedupe(batch, keys, order)
+        if batch_id:
+            earlier = batch.sparkSession.read.parquet(sink).where(F.col(BATCH_COLUMN) < batch_id)
+            seen = earlier.select(*(F.col(key).alias(f"_seen_{i}") for i, key in enumerate(keys)))
+            same = [F.col(key).eqNullSafe(F.col(f"_seen_{i}")) for i, key in enumerate(keys)]
+            fresh = fresh.join(seen, reduce(Column.__and__, same), "left_anti")
+        write_batch(fresh, sink, batch_id)
+
+    return _begin(lines.writeStream.foreachBatch(handle), checkpoint, available_now)
 
 
 def item_order_counts(lines: DataFrame, sink: str, checkpoint: str, item: str = "Sub_Category",

@@ -57,6 +57,13 @@ def test_stream_dedupe_matches_batch_and_survives_restarts(spark, tmp_path):
     assert got == sorted(map(tuple, expected.collect()), key=str)
 
 
+def test_stream_dedupe_keeps_no_rows_in_memory(spark, tmp_path):
+    table, sink = lines(spark), str(tmp_path / "sink")
+    run_slices(spark, tmp_path, table, "ingested_at", [T0 + dt.timedelta(hours=4)], lambda s, ck: sj.dedupe_lines(s, sink, ck, LINE_KEY))
+    assert sj.read_sink(spark, sink).count() == table.select(*LINE_KEY).distinct().count()
+    assert not (tmp_path / "checkpoint" / "state").exists()
+
+
 def test_item_counts_independent_of_batches(spark, tmp_path):
     table = lines(spark)
     sink = str(tmp_path / "counts")
