@@ -7,8 +7,8 @@ the shared folder, so that a lost executor costs one level at most.
 from __future__ import annotations
 
 from bisect import bisect_right
-from collections import Counter
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Collection, Iterator
 from fractions import Fraction
 from functools import reduce
 from math import lgamma, log
@@ -43,23 +43,45 @@ class Purchases:
 
     def growths(self, step: frozenset[str], before: int, at: int) -> Iterator[Growth]:
         """What can follow a pattern with this last step, if the step before it ended at ``before`` and this one at ``at``."""
-        yield from ((True, item) for item, places in self.places.items() if places[-1] > at)
+        for item, places in self.places.items():
+            if places[-1] > at:
+                yield True, item
         if step:
             greatest = max(step)
-            wider = {item for items in self.visits[before + 1 :] if step <= items for item in items if item > greatest}
-            yield from ((False, item) for item in wider)
+            places = self.places[greatest]
+            wider = {item for place in places[bisect_right(places, before) :] if step <= self.visits[place] for item in self.visits[place] if item > greatest}
+            for item in wider:
+                yield False, item
 
-    def follow(self, tree: dict, depth: int, step: frozenset[str] = frozenset(), before: int = -1, at: int = -1) -> Iterator[tuple[int, Growth]]:
-        """The growths of all patterns of ``depth`` items that the customer follows, with the patterns' numbers."""
+    def follow(self, tree: dict, depth: int, counts: dict[tuple[int, Growth], int], step: frozenset[str] = frozenset(), before: int = -1, at: int = -1) -> None:
+        """Count the growths of all patterns of ``depth`` items that the customer follows, with the patterns' numbers."""
         if depth == 0:
-            yield from ((tree["number"], growth) for growth in self.growths(step, before, at))
+            number, possible = tree["number"], tree["possible"]
+            for growth in self.growths(step, before, at):
+                if possible is None or growth in possible:
+                    counts[number, growth] += 1
             return
         for growth, longer in tree.items():
             new, item = growth
-            items, since = (frozenset((item,)), at) if new else (step | {item}, before)
-            place = self.first(items, since)
+            since = at if new else before
+            places = self.places.get(item)
+            if places is None or places[-1] <= since:
+                continue
+            if new:
+                self.follow(longer, depth - 1, counts, frozenset((item,)), since, places[bisect_right(places, since)])
+                continue
+            place = self.first(items := step | {item}, since)
             if place is not None:
-                yield from self.follow(longer, depth - 1, items, since, place)
+                self.follow(longer, depth - 1, counts, items, since, place)
+
+
+def _possible(tree: dict, path: list[Growth]) -> Collection[Growth]:
+    """The growths that also continue the pattern without its first item often enough; no others can be frequent."""
+    if len(path) == 1:
+        return {(new, item) for _, item in tree for new in (True, False)}
+    for growth in ((True, path[1][1]), *path[2:]):
+        tree = tree[growth]
+    return tree
 
 
 def sequential_patterns(purchases: DataFrame, customer: str, day: str, item: str, min_support: float | str | Fraction = "0.05",
@@ -79,14 +101,16 @@ def sequential_patterns(purchases: DataFrame, customer: str, day: str, item: str
     ordered = F.transform(F.array_sort(F.collect_list(F.struct("day", "items"))), lambda visit: visit["items"])
     histories = materialize(visits.groupBy("customer").agg(ordered.alias("visits")).select("visits"))
     everyone = histories.count()
-    tree: dict = {"number": 0}
-    leaves, found, depth = [(tree, [])], [], 0
+    # Histories are small files that take long to follow, so all cores get their share of them.
+    histories = histories.repartition(4 * spark.sparkContext.defaultParallelism)
+    tree: dict = {"number": 0, "possible": None}
+    leaves, found, depth = [(tree, [], [])], [], 0
     while leaves:
         def count(batches: Iterator[pa.RecordBatch], tree: dict = tree, depth: int = depth) -> Iterator[pa.RecordBatch]:
-            counts: Counter[tuple[int, Growth]] = Counter()
+            counts: dict[tuple[int, Growth], int] = defaultdict(int)
             for batch in batches:
                 for history in batch.column("visits").to_pylist():
-                    counts.update(Purchases(history).follow(tree, depth))
+                    Purchases(history).follow(tree, depth, counts)
             numbers = [(number, new, item, n) for (number, (new, item)), n in counts.items()]
             yield pa.RecordBatch.from_pylist([dict(zip(("number", "new", "item", "n"), row, strict=True)) for row in numbers], pa.schema(
                 [("number", pa.int64()), ("new", pa.bool_()), ("item", pa.string()), ("n", pa.int64())]))
@@ -97,14 +121,16 @@ def sequential_patterns(purchases: DataFrame, customer: str, day: str, item: str
             raise ValueError(f"more than {max_patterns} patterns of {depth + 1} items; raise min_support")
         grown = []
         for row in frequent:
-            node, pattern = leaves[row.number]
+            node, pattern, path = leaves[row.number]
             steps = [*pattern, [row.item]] if row.new else [*pattern[:-1], [*pattern[-1], row.item]]
             node[row.new, row.item] = longer = {"number": len(grown)}
-            grown.append((longer, steps))
+            grown.append((longer, steps, [*path, (row.new, row.item)]))
             if len(steps) > 1:
                 found.append((steps, row.customers, row.customers / everyone))
-        for node, _ in leaves:
-            del node["number"]
+        for node, *_ in leaves:
+            del node["number"], node["possible"]
+        for node, _, path in grown:
+            node["possible"] = _possible(tree, path)
         leaves, depth = grown, depth + 1
     return spark.createDataFrame(found, "pattern array<array<string>>, customers bigint, support double")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import defaultdict
 from fractions import Fraction
 from itertools import chain, combinations
 from math import comb, log10
@@ -97,3 +98,14 @@ def test_significant_rules(spark, mined):
     itemsets = mining.frequent_itemsets(baskets.baskets(spark.createDataFrame(rows, "Order_ID int, Sub_Category string")), "0.02", max_len=3)
     assert patterns.significant_rules(mining.association_rules(itemsets, "0.01")).count() <= 10
     assert patterns.significant_rules(mined[1].where("false")).count() == 0
+
+
+def test_only_patterns_with_frequent_parts_are_counted():
+    tree = {(True, "a"): {(True, "b"): {}}, (True, "b"): {(True, "c"): {}}, (True, "c"): {}}
+    for path, possible in (([(True, "a"), (True, "b")], {(True, "c")}), ([(True, "b"), (True, "c")], set())):
+        assert set(patterns._possible(tree, path)) == possible
+    visits = patterns.Purchases([["a"], ["b"], ["c", "d"]])
+    counts = defaultdict(int)
+    leaf = {"number": 5, "possible": patterns._possible(tree, [(True, "a"), (True, "b")])}
+    visits.follow({(True, "a"): {(True, "b"): leaf}}, 2, counts)
+    assert counts == {(5, (True, "c")): 1}
