@@ -51,9 +51,14 @@ def drop_noise(df: DataFrame, names: Iterable[str] = NOISE_COLUMNS) -> DataFrame
     return df.drop(*present) if present else df
 
 
-def bronze_rows(raw: DataFrame) -> DataFrame:
-    """Bronze rows of raw sales lines: the 19 raw columns, de-duplicated, then defaults filled."""
-    base = drop_noise(raw).select(*RAW_COLUMNS)
+def bronze_rows(raw: DataFrame, last: str | None = None) -> DataFrame:
+    """Bronze rows of raw sales lines: the 19 raw columns, de-duplicated, then defaults filled.
+
+    With ``last`` only the keys and the columns up to this one are read, sorted and returned. Their values are the
+    same: rows of a key are ordered by these columns first, and the others only decide between equal ones.
+    """
+    wanted = RAW_COLUMNS if last is None else RAW_COLUMNS[: RAW_COLUMNS.index(last) + 1]
+    base = drop_noise(raw).select(*(c for c in RAW_COLUMNS if c in wanted or c in LINE_KEY))
     return fill_defaults(dedupe(base, LINE_KEY))
 
 
