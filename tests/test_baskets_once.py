@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from basketry.operators import clean
+from basketry.operators import approx, clean
 from basketry.plans import jobs
 from basketry.schemas import RAW_COLUMNS, RAW_SCHEMA
 
@@ -34,3 +34,16 @@ def test_fewer_columns_leave_the_same_rows(spark):
         assert set(part.columns) < set(RAW_COLUMNS)
         whole = clean.bronze_rows(lines).select(*part.columns)
         assert sorted(map(str, part.collect())) == sorted(map(str, whole.collect()))
+
+
+def test_sampled_itemsets_build_each_basket_once(spark):
+    built = spark.sparkContext.accumulator(0)
+
+    def count(frames):
+        for frame in frames:
+            built.add(len(frame))
+            yield frame
+
+    baskets = spark.range(50).select(F.array(F.lit("a"), F.lit("b")).alias("items")).mapInPandas(count, "items array<string>")
+    assert {tuple(r.items) for r in approx.sampled_frequent_itemsets(baskets).collect()} == {("a",), ("b",), ("a", "b")}
+    assert built.value == 50
