@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 from pyspark.sql.streaming.stateful_processor import TimerValues
 
-from basketry.operators.clean import dedupe, fill_defaults
+from basketry.operators.clean import fill_defaults
 from basketry.schemas import LINE_KEY, RAW_SCHEMA
 from basketry.sources.landing import audit_files, parse_notifications
 from basketry.sources.text_csv import split_files, typed_cells
@@ -52,7 +52,8 @@ def dedupe_lines(lines: DataFrame, sink: str, checkpoint: str, keys: Sequence[st
     folders as before. A batch reads the key columns of all earlier output.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = dedupe(batch, keys, order)
+        row = F.struct(*batch.columns)
+        fresh = batch.groupBy(*keys).agg(F.min_by(row, F.struct(*order)).alias("_row")).select("_row.*")
         if batch_id:
             earlier = batch.sparkSession.read.parquet(sink).where(F.col(BATCH_COLUMN) < batch_id)
             seen = earlier.select(*(F.col(key).alias(f"_seen_{i}") for i, key in enumerate(keys)))
