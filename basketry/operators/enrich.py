@@ -87,14 +87,21 @@ def product_master(lines: DataFrame) -> DataFrame:
     """
     key = F.upper(F.array_join(tokenize("Product_Name"), " "))
     category = F.when(F.col("Sub_Category") != "", F.col("Sub_Category"))
-    return lines.select(key.alias("product_key"), "Product_Name", category.alias("category"), "Order_ID").where(
-        F.col("product_key") != ""
-    ).groupBy("product_key").agg(
-        F.mode("Product_Name", True).alias("product_name"),
-        F.array_sort(F.collect_set("Product_Name")).alias("spellings"),
-        F.mode("category", True).alias("sub_category"),
-        F.count(F.lit(1)).alias("lines"),
-        F.count_distinct("Order_ID").alias("orders"),
+    named = lines.select(key.alias("product_key"), "Product_Name", category.alias("category"), "Order_ID").where(F.col("product_key") != "")
+    # Plain counts first: a product's spellings are then collected from a few rows, not from one for each order.
+    sets = [("product_key", column) for column in ("Product_Name", "category", "Order_ID")]
+    counted = named.groupingSets(sets, "product_key", "Product_Name", "category", "Order_ID").agg(F.count(F.lit(1)).alias("n"))
+    counted = counted.groupBy("product_key", "Product_Name", "category").agg(F.sum("n").alias("n"), F.count("Order_ID").alias("orders"))
+
+    def most_frequent(column: str) -> Column:
+        return F.min(F.when(F.col(column).isNotNull(), F.struct(-F.col("n"), F.col(column).alias("value"))))["value"]
+
+    return counted.groupBy("product_key").agg(
+        most_frequent("Product_Name").alias("product_name"),
+        F.array_sort(F.collect_list("Product_Name")).alias("spellings"),
+        most_frequent("category").alias("sub_category"),
+        F.sum(F.when(F.col("Product_Name").isNotNull(), F.col("n"))).alias("lines"),
+        F.sum("orders").alias("orders"),
     )
 
 

@@ -63,3 +63,19 @@ def test_enrichment_quality_empty(spark):
     df = spark.createDataFrame([], "Product_Name string")
     q = enrichment_quality(flatten_tokens(df)).first()
     assert (q.total_records_tokenized, q.general_merchandise_fallbacks, q.fallback_rate_percentage) == (0, 0, 0.0)
+
+
+def test_product_master_counts_before_it_collects(spark, capsys):
+    from basketry.operators.enrich import product_master
+
+    # Sales lines made up for the test.
+    rows = [("Pan - Red", "Cookware", "1"), ("PAN red", "Kitchen", "1"), ("Pan - Red", None, "2"), ("Pan - Red", "Kitchen", None),
+            ("PAN red", "Cookware", "3"), ("PAN red", "", "3"), ("Mug", None, None), (" ", "Cookware", "4"), (None, "Cookware", "5")]
+    found = product_master(spark.createDataFrame(rows, "Product_Name string, Sub_Category string, Order_ID string"))
+    assert sorted(map(tuple, found.collect())) == [
+        ("MUG", "Mug", ["Mug"], None, 1, 0), ("PAN RED", "PAN red", ["PAN red", "Pan - Red"], "Cookware", 6, 3)]
+    # Spellings and categories collected for every single order would grow with the orders.
+    capsys.readouterr()
+    found.explain()
+    first = [line for line in capsys.readouterr().out.splitlines() if "Aggregate(" in line][-1]
+    assert "partial_count" in first and "collect" not in first and "mode" not in first
