@@ -8,28 +8,20 @@ Jaccard similarity (sum of least weights over sum of greatest) of their pairs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from random import Random
 
-import numpy as np
-import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketry.llm.batches import with_columns
-
 DRAWS = 128
-TABLE = 1 << 16
-TERMS_AT_ONCE = 2048
-KNOWN_WORDS = 500_000
-_MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93], np.uint64)  # odd, their bits well spread
+DRAWS_AT_ONCE = 32
+PAIRS_AT_ONCE = 16
 
 
 def next_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every row's text and the text of the next lower id (``after``; behind the lowest comes the highest).
 
-    Columns: ``part``, ``guest``, ``id``, ``text``, ``after``. Ids are dealt into ranges. The first row
+    Columns: ``part``, ``guest``, ``id``, ``text``, ``after``, and ``place``, the row's number in its part. Ids are dealt into ranges. The first row
     of each range also visits the range that it follows, as a guest, so no row needs another task's.
     """
     spark = docs.sparkSession
@@ -47,7 +39,7 @@ def next_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                                     F.when(F.col("visits").isNotNull(), F.struct(F.col("visits").alias("part"), F.lit(True).alias("guest")))))
     rows = rows.select("id", "text", F.explode(stays).alias("at")).select("at.*", "id", "text").repartition(ranges, "part")
     down = Window.partitionBy("part").orderBy("guest", F.desc("id"))
-    return rows.withColumn("after", F.lead("text").over(down))
+    return rows.select("*", F.lead("text").over(down).alias("after"), F.row_number().over(down).alias("place"))
 
 
 def edited(text: Column, after: Column) -> Column:
@@ -56,58 +48,49 @@ def edited(text: Column, after: Column) -> Column:
     return F.concat(F.substring(text, F.lit(1), F.length(text) - half), F.substring(after, F.lit(1), half))
 
 
-class Sampler:
-    """Draws samples of weighted terms that agree for equal terms and, in proportion, for unequal weights.
+def weighted_pairs(texts: DataFrame, text_col: str) -> DataFrame:
+    """``texts`` with ``pairs`` and ``often`` instead of ``text_col``.
 
-    A term's two gamma variates and uniform variate for a draw come from a table, at a place that its hash
-    gives. The rank of a term falls with its weight in steps, so that texts in which its weights differ little
-    mostly share the step, and with it the sample.
+    ``pairs`` holds a hash of each distinct pair of neighbouring words, case aside; the last word pairs with
+    nothing. ``often`` has the ``pair`` and ``weight`` of those that occur more than once.
     """
-
-    def __init__(self, draws: int):
-        source = Random(draws)
-        uniform = np.array([1.0 - source.random() for _ in range(5 * TABLE)]).reshape(5, TABLE)
-        self.width, self.shift = -np.log(uniform[0] * uniform[1]), uniform[4]
-        self.base = np.log(-np.log(uniform[2] * uniform[3]))
-        self.single = self.base - self.width * (1 - self.shift)  # the rank at weight 1
-        self.factors = np.array([source.getrandbits(64) | 1 for _ in range(draws)], np.uint64)
-        self.hashes: dict[bytes, int] = {}
-
-    def weighted_pairs(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of the distinct pairs of neighbouring words, case aside, and how often each occurs.
-
-        The last word pairs with nothing.
-        """
-        words = text.lower().encode().split()
-        if len(self.hashes) > KNOWN_WORDS:
-            self.hashes.clear()
-        for word in words:
-            if word not in self.hashes:
-                self.hashes[word] = xxhash.xxh3_64_intdigest(word)
-        hashes = np.fromiter(map(self.hashes.__getitem__, words), np.uint64, len(words))
-        after = np.append(hashes[1:], np.uint64(0)) if len(words) else hashes
-        pairs = (hashes ^ (hashes >> np.uint64(29))) * _MIXERS[0] + after * _MIXERS[1]
-        return np.unique((pairs ^ (pairs >> np.uint64(32))) * _MIXERS[2], return_counts=True)
-
-    def signature(self, text: str) -> np.ndarray:
-        """One sample for each draw: the term and step of least rank, as a number of 16 bits; none without words."""
-        terms, weights = self.weighted_pairs(text)
-        least, samples = np.full(len(self.factors), np.inf), np.zeros(len(self.factors), np.uint16)
-        for start in range(0, len(terms), TERMS_AT_ONCE):
-            mixed = terms[start : start + TERMS_AT_ONCE, None] * self.factors
-            places = (mixed >> np.uint64(48)).astype(np.intp)
-            ranks, labels = self.single[places], (mixed >> np.uint64(32)).astype(np.uint16)
-            often = np.flatnonzero(weights[start : start + TERMS_AT_ONCE] > 1)
-            if len(often):
-                width, shift = self.width[places[often]], self.shift[places[often]]
-                step = np.floor(np.log(weights[start + often])[:, None] / width + shift)
-                ranks[often] = self.base[places[often]] - width * (step - shift + 1)
-                labels[often] += (step.astype(np.int64) * 40503).astype(np.uint16)
-            best = ranks.argmin(axis=0)
-            found = ranks[best, np.arange(len(best))]
-            samples = np.where(found < least, labels[best, np.arange(len(best))], samples)
-            least = np.minimum(found, least)
-        return samples if len(terms) else samples[:0]
+    others = [name for name in texts.columns if name != text_col]
+    words = F.filter(F.split(F.lower(text_col), r"[\x20\x09-\x0D]+"), lambda word: word != "")
+    found = texts.select(*others, words.alias("words"))
+    hashes = F.zip_with("words", F.expr("slice(words, 2, size(words))"), lambda word, after: F.xxhash64(word, F.coalesce(after, F.lit(""))))
+    found = found.select(*others, F.sort_array(hashes).alias("sorted"))
+    # Each repeated pair stands here once less than it occurs.
+    again = F.expr("filter(sorted, (pair, i) -> pair <=> get(sorted, i - 1))")
+    found = found.select(*others, F.array_distinct("sorted").alias("pairs"), again.alias("again"))
+    ends = F.expr("filter(transform(again, (pair, i) -> i), i -> not get(again, i) <=> get(again, i + 1))")
+    found = found.select(*others, "pairs", "again", ends.alias("ends"))
+    often = F.expr("transform(ends, (last, i) -> struct(get(again, last) as pair, last - coalesce(get(ends, i - 1), -1) + 1 as weight))")
+    return found.select(*others, "pairs", often.alias("often"))
+
+
+def least_rank(key: int) -> Column:
+    """An aggregate: the sample of one draw, as a number whose last 16 bits name pair and step.
+
+    The greater the number, the less the rank. With exponential variates x, y and z, a pair's gamma variates
+    are x + y and r = ln(1 + y / x) + z. Its rank is x at weight 1, for which a hash can stand as it is, and
+    x * exp(-r * step) at greater weights, with step = floor((ln(weight) + z) / r). Texts in which weights
+    differ little mostly share the step, and with it the sample.
+    """
+    unit = "((shiftright({}, 12) + 2251799813685248.5D) / 4503599627370496D)".format  # a hash as a number between 0 and 1
+    first = f"xxhash64(pair ^ draws ^ {key}L)"
+    second = f"xxhash64({first})"
+    third = f"xxhash64({second})"
+    x, y, z = (f"(-ln({unit(bits)}))" for bits in (first, second, third))
+    r = f"(ln(1 + {y} / {x}) + {z})"
+    step = f"floor((ln(weight) + {z}) / {r})"
+    place = f"cast((0.5D + expm1(-{x} * exp(-{step} * {r}))) * 281474976710656D as bigint)"
+    single = [f"xxhash64(p{i} ^ draws ^ {key}L)" for i in range(PAIRS_AT_ONCE)]
+    # A rank is at least x * exp(-z) / weight. Without a logarithm, this rules out most pairs that others beat anyway.
+    rival = unit(f"greatest({', '.join(single[: PAIRS_AT_ONCE // 2])})")
+    near = f"(1 - {unit(first)}) * {unit(third)} <= weight * (1 / {rival} - 1)"
+    heavier = f"""case when weight > 1 and {near} and {y} <= {x} * (weight - 1)
+        then shiftleft({place}, 16) | (({first} + {step} * 40503) & 65535) end"""
+    return F.expr(f"max(greatest({', '.join(single)}, {heavier}))")
 
 
 def signatures(texts: DataFrame, keys: list[str], sides: dict[str, str], draws: int = DRAWS) -> DataFrame:
@@ -115,17 +98,33 @@ def signatures(texts: DataFrame, keys: list[str], sides: dict[str, str], draws:
 
     A text without words has an empty signature, and null has none.
     """
-
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sampler = Sampler(draws)
-        for batch in batches:
-            found = {name: pa.array([None if text is None else sampler.signature(text).tolist() for text in batch.column(column).to_pylist()],
-                                    pa.list_(pa.int32())) for name, column in sides.items()}
-            yield with_columns(batch, keys, **found)
-
-    source = texts.select(*keys, *sides.values())
-    kinds = [f"`{key}` {source.schema[key].dataType.simpleString()}" for key in keys]
-    return source.mapInArrow(sign, ", ".join([*kinds, *(f"`{name}` array<int>" for name in sides)]))
+    source = Random(draws)
+    blocks = [source.getrandbits(63) for _ in range(-(-draws // DRAWS_AT_ONCE))]
+    own = F.array(*(F.struct(F.lit(side).alias("side"), F.col(column).alias("text")) for side, column in enumerate(sides.values())))
+    rows = texts.select(*keys, F.monotonically_increasing_id().alias("row"), own.alias("own"))
+    by = [*keys, "row", "side"]
+    bags = weighted_pairs(rows.select(*keys, "row", F.explode_outer("own").alias("of")).select(*keys, "row", "of.*"), "text")
+    # Each row takes some pairs, the last ones maybe twice, and one that occurs more often.
+    count = F.greatest(F.lit(1), F.ceil(F.size("pairs") / PAIRS_AT_ONCE).cast("int"), F.size("often"))
+    bags = bags.select(*by, "pairs", "often", F.size("pairs").alias("n"), F.sequence(F.lit(0), count - 1).alias("places"))
+    taken = F.expr(f"""transform(places, i -> struct(
+        slice(pairs, least(i * {PAIRS_AT_ONCE}, greatest(n - {PAIRS_AT_ONCE}, 0)) + 1, {PAIRS_AT_ONCE}) as some, get(often, i) as heavy))""")
+    # Outer, as an inner one would first build all arrays once more to see whether they are empty.
+    bags = bags.select(*by, "n", taken.alias("taken")).select(*by, "n", F.explode_outer("taken").alias("taken"))
+    bags = bags.select(*by, "n", "taken", F.posexplode_outer(F.array(*map(F.lit, blocks))).alias("block", "draws"))
+    pairs = (F.coalesce(F.get("taken.some", F.lit(i)), F.get("taken.some", F.lit(0)), F.lit(0)).alias(f"p{i}") for i in range(PAIRS_AT_ONCE))
+    bags = bags.select(*by, "n", "block", "draws", *pairs, F.coalesce("taken.heavy.pair", F.lit(0)).alias("pair"),
+                       F.coalesce("taken.heavy.weight", F.lit(1)).alias("weight"))
+    best = [f"best{i}" for i in range(DRAWS_AT_ONCE)]
+    found = bags.groupBy(*by, "n", "block").agg(*(least_rank(source.getrandbits(63)).alias(name) for name in best))
+    samples = F.array(*(F.col(name).bitwiseAND(F.lit(65535)).cast("int") for name in best))
+    found = found.select(*by, "n", F.struct("block", samples.alias("samples")).alias("drawn"))
+    parts = [F.collect_list(F.when((F.col("side") == side) & F.col("n").isNotNull(), F.struct("n", "drawn"))).alias(name)
+             for side, name in enumerate(sides)]
+    whole = found.groupBy(*keys, "row").agg(*parts)
+    return whole.select(*keys, *(
+        F.when(F.size(name) > 0, F.when(F.col(name)[0]["n"] == 0, F.array().cast("array<int>")).otherwise(
+            F.slice(F.flatten(F.sort_array(F.col(name)["drawn"])["samples"]), 1, draws))).alias(name) for name in sides))
 
 
 def written(signature: Column, draws: int = DRAWS) -> Column:
@@ -149,10 +148,10 @@ def fingerprint_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     changed = F.when(~F.col("guest"), edited(F.col("text"), F.col("after")))
     texts = next_texts(docs, id_col, text_col).select(
-        "part", "guest", "id", "text", F.length("text").cast("long").alias("n_chars"), changed.alias("edited"))
+        "part", "guest", "place", "id", "text", F.length("text").cast("long").alias("n_chars"), changed.alias("edited"))
     texts = texts.withColumn("edited_sha256", F.sha2("edited", 256))
-    both = signatures(texts, ["part", "guest", "id", "n_chars", "edited_sha256"], {"own": "text", "other": "edited"}, draws)
-    down = Window.partitionBy("part").orderBy("guest", F.desc("id"))
+    both = signatures(texts, ["part", "guest", "place", "id", "n_chars", "edited_sha256"], {"own": "text", "other": "edited"}, draws)
+    down = Window.partitionBy("part").orderBy("place")
     both = both.withColumn("next", F.lead("own").over(down)).where(~F.col("guest"))
     return both.select(
         F.col("id").alias(id_col), "n_chars", "edited_sha256", written(F.col("own"), draws).alias("fingerprint"),

@@ -239,16 +239,23 @@ def test_fingerprints_estimate_generalised_jaccard(docs):
     assert found[5].fingerprint == found[6].fingerprint and found[6].near_next == 1 and found[9].near_next < 0.1
 
 
-def test_samples_agree_as_often_as_bags_are_alike():
+def test_samples_agree_as_often_as_bags_are_alike(spark):
     """Over many draws the share of equal samples comes close to the generalised Jaccard similarity."""
-    sampler, made = fingerprints.Sampler(1500), random.Random(4)
+    made, rows, expected = random.Random(4), [], {}
     for most in (1, 3, 40, 3000):
         words = [f"w{i}" for i in range(60)]
         texts = [[w for w in words for _ in range(made.randint(0, most))] for _ in range(2)]
         bags = [Counter(pairwise([*t, ""])) for t in texts]
-        alike = sum((bags[0] & bags[1]).values()) / sum((bags[0] | bags[1]).values())
-        one, other = (sampler.signature(" ".join(t)) for t in texts)
-        assert (one == other).mean() == pytest.approx(alike, abs=0.05)
+        expected[most] = sum((bags[0] & bags[1]).values()) / sum((bags[0] | bags[1]).values())
+        rows.append((most, *(" ".join(t) for t in texts)))
+    found = fingerprints.signatures(spark.createDataFrame(rows, "id int, a string, b string"), ["id"], {"a": "a", "b": "b"}, 1500)
+    alike = {r.id: r.alike for r in found.select("id", fingerprints.likeness(F.col("a"), F.col("b")).alias("alike")).collect()}
+    assert alike == pytest.approx(expected, abs=0.05)
+
+
+def test_fingerprints_are_made_by_spark_functions_alone(docs, capsys):
+    fingerprints.fingerprint_edits(docs).explain()
+    assert "Python" not in (plan := capsys.readouterr().out) and "InArrow" not in plan and "HashAggregate" in plan
 
 
 def test_fingerprints_weigh_frequent_pairs(spark):
